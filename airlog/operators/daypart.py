@@ -32,15 +32,20 @@ def load_rules(rules: DataFrame) -> DataFrame:
     )
 
 
-def rules_by_key(loaded: DataFrame) -> DataFrame:
-    """Usable rules per (network, zone, weekday) as an array sorted by rule number."""
-    return (
+def rules_by_key(loaded: DataFrame, source: DataFrame | None = None) -> DataFrame:
+    """Usable rules per (network, zone, weekday) as an array sorted by rule number.
+
+    With ``source`` (the stored rule table) the result is marked for broadcast when
+    the table's row count is within the broadcast limit.
+    """
+    keyed = (
         loaded.where("usable")
         .groupBy(F.col("ntwrk").alias("_dp_ntwrk"), F.col("time_zone").alias("_dp_zone"),
                  F.col("dow").alias("_dp_dow"))
         .agg(F.array_sort(F.collect_list(F.struct("rule_no", "start_sec", "end_sec", "daypart")))
              .alias("_dp_rules"))
     )
+    return bounded_broadcast(keyed, bound_by=source) if source is not None else keyed
 
 
 def first_rule(rules: Column, seconds: Column) -> Column:
@@ -61,11 +66,13 @@ def apply_daypart(
 ) -> DataFrame:
     """Add the daypart label; no match, a NULL input or a NULL label give ``''``.
 
+    ``keyed_rules`` comes from :func:`rules_by_key`, which decides on broadcasting.
+
     With ``keep_rule`` the matched rule number is kept in ``_dp_rule_no`` (NULL when
     no rule matches) for audits.
     """
     secs = seconds if seconds is not None else air_seconds("AirTime")
-    small = bounded_broadcast(keyed_rules)
+    small = keyed_rules
     # The seconds are a column of their own so that the rule test reads them, not the parser.
     facts_s = facts.withColumn("_dp_sec", secs)
     joined = facts_s.join(

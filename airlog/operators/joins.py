@@ -33,9 +33,27 @@ def row_count(df: DataFrame) -> int:
     return _ROW_COUNTS[key]
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast if it has at most ``max_rows`` rows, else return it as is."""
-    return F.broadcast(df) if row_count(df) <= max_rows else df
+def table_rows(table: DataFrame) -> int:
+    """Row count of a stored table, remembered per input file list for this session.
+
+    Cheaper to key than :func:`row_count`: only the table's file list is needed.
+    """
+    key = ("table", table.sparkSession.sparkContext.applicationId, tuple(sorted(table.inputFiles())))
+    if key not in _ROW_COUNTS:
+        _ROW_COUNTS[key] = table.count()
+    return _ROW_COUNTS[key]
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, *,
+                      bound_by: DataFrame | None = None, rows: int | None = None) -> DataFrame:
+    """Mark ``df`` for broadcast if it has at most ``max_rows`` rows, else return it as is.
+
+    ``bound_by`` names a stored table whose row count bounds ``df``'s (a lookup reduced
+    from it), and ``rows`` a bound already known; either avoids counting ``df`` itself.
+    """
+    if rows is None:
+        rows = table_rows(bound_by) if bound_by is not None else row_count(df)
+    return F.broadcast(df) if rows <= max_rows else df
 
 
 def first_per_key(
@@ -57,13 +75,15 @@ def first_per_key(
     value_names = list(value_names or values)
     k = strip(key) if trim_key else F.col(key)
     vals = [(strip(v) if trim_values else F.col(v)).alias(n) for v, n in zip(values, value_names)]
-    return (
+    first = (
         lookup.select(k.alias(key_name), F.col(order).alias("_order"), *vals)
         .where(F.col(key_name).isNotNull())
         .groupBy(key_name)
         .agg(F.min_by(F.struct(*value_names), "_order").alias("_first"))
         .select(key_name, *[F.col("_first")[n].alias(n) for n in value_names])
     )
+    # The reduced lookup has at most as many rows as its source table.
+    return bounded_broadcast(first, bound_by=lookup)
 
 
 def left_lookup(
@@ -74,10 +94,12 @@ def left_lookup(
     key_name: str = "_key",
     max_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
-    """Left join a one-row-per-key lookup onto the facts and drop the lookup key."""
+    """Left join a one-row-per-key lookup onto the facts and drop the lookup key.
+
+    Lookups from :func:`first_per_key` already carry their broadcast decision.
+    """
     fk = F.col(fact_key) if isinstance(fact_key, str) else fact_key
-    small = bounded_broadcast(lookup, max_rows)
-    return facts.join(small, fk == small[key_name], "left").drop(small[key_name])
+    return facts.join(lookup, fk == lookup[key_name], "left").drop(lookup[key_name])
 
 
 def is_in_small_set(

@@ -13,7 +13,9 @@ that step too is a broadcast join whenever the station master is of bounded size
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +31,7 @@ from airlog.config import (
     ReportWeek,
 )
 from airlog.functions.labels import designation, owner_flag, padded_rank, rank_integer
-from airlog.functions.text import air_seconds, parse_air_date, parse_number, parse_whole_number
+from airlog.functions.text import air_seconds, parse_air_date, parse_number, parse_whole_number, strip
 from airlog.operators.conform import conform_lines, usable_files
 from airlog.operators.daypart import apply_daypart, load_rules, rules_by_key
 from airlog.operators.joins import (
@@ -38,6 +40,7 @@ from airlog.operators.joins import (
     is_in_small_set,
     left_lookup,
     row_count,
+    table_rows,
 )
 
 
@@ -92,8 +95,35 @@ def within_days(d: Column, start, end) -> Column:
     return F.abs(F.datediff(d, F.lit(start)) * 2 - F.lit(span)) <= F.lit(span)
 
 
+_MAX_WINDOW_DAYS = 3_660
+
+
+def window_date_texts(start: dt.date, end: dt.date) -> list[str]:
+    """Every text that parses as an air date inside the inclusive window.
+
+    Air dates are ``M/D/YYYY`` with one- or two-digit month and day, so each day has
+    at most four spellings (``2/3/2026``, ``02/3/2026``, ``2/03/2026``, ``02/03/2026``).
+    """
+    out: list[str] = []
+    d = start
+    while d <= end:
+        for m in dict.fromkeys([str(d.month), f"{d.month:02d}"]):
+            for day in dict.fromkeys([str(d.day), f"{d.day:02d}"]):
+                out.append(f"{m}/{day}/{d.year:04d}")
+        d += dt.timedelta(days=1)
+    return out
+
+
 def in_window(df: DataFrame, week: ReportWeek, date_col: str = "AirDate") -> DataFrame:
-    """Parse the air date in place and keep rows inside the inclusive window."""
+    """Keep rows whose air date parses into the inclusive window; the date is parsed in place.
+
+    Membership of the trimmed text in the window's spellings is the same test as
+    parsing and comparing, at the cost of one hash lookup, so the date parser only
+    runs on rows that are kept.
+    """
+    if (week.end - week.start).days <= _MAX_WINDOW_DAYS:
+        kept = df.where(strip(date_col).isin(window_date_texts(week.start, week.end)))
+        return kept.withColumn(date_col, parse_air_date(date_col))
     return df.withColumn(date_col, parse_air_date(date_col)).where(
         within_days(F.col(date_col), week.start, week.end)
     )
@@ -152,7 +182,7 @@ def all_airings(
     df = _numbers(in_window(unified, week))
     df = left_lookup(df, owner_lookup(group_owners), "Station", key_name="_go_key")
     df = left_lookup(df, zone_lookup(markets, trimmed=False), "MarketCode", key_name="_tz_key")
-    df = apply_daypart(df, rules_by_key(load_rules(daypart_rules)))
+    df = apply_daypart(df, rules_by_key(load_rules(daypart_rules), daypart_rules))
     r = rank_integer("MktRank").cast("string")
     market = F.coalesce(F.col("Market"), F.lit(""))
     return df.select(
@@ -183,7 +213,7 @@ def enriched_airings(
     df = left_lookup(df, zone_lookup(markets, trimmed=True), "MarketCode", key_name="_tz_key")
     df = left_lookup(df, owner_lookup(group_owners), "Station", key_name="_go_key")
     df = left_lookup(df, week_part_lookup(week_parts), "AirDay", key_name="_wp_key")
-    df = apply_daypart(df, rules_by_key(load_rules(daypart_rules)), keep_rule=keep_rule)
+    df = apply_daypart(df, rules_by_key(load_rules(daypart_rules), daypart_rules), keep_rule=keep_rule)
     extra = ["_dp_rule_no"] if keep_rule else []
     return df.select(
         *FEED_COLUMNS, "TimeZone", "Group_Owners", "Weekbreak", "DayNum", "Daypart",
@@ -263,7 +293,8 @@ def station_report(
     else:
         lines = enriched.withColumn("Translation", F.lit(""))
     lines = lines.drop("Market")
-    small = bounded_broadcast(master)
+    # The plain master is bounded by its table; an expanded one is counted.
+    small = bounded_broadcast(master, bound_by=station_master) if master_rows is None else bounded_broadcast(master)
     # Join on the station (and extra keys); the master side's Station is kept.
     renamed = lines.withColumnRenamed("Station", "_line_station")
     for k in extra_keys:
@@ -289,9 +320,19 @@ class WeeklyJob:
         self.files = files if files is not None else tables.feed_files
 
     def unified(self, keep: Sequence[str] = ()) -> DataFrame:
+        if not keep:
+            return self._unified
         return unified_feed(self.t.airing_feed, self.files, self.t.products, keep=keep)
 
+    @cached_property
+    def _unified(self) -> DataFrame:
+        return unified_feed(self.t.airing_feed, self.files, self.t.products)
+
     def weekly(self) -> DataFrame:
+        return self._weekly
+
+    @cached_property
+    def _weekly(self) -> DataFrame:
         return weekly_airings(self.unified(), self.week)
 
     def all_airings(self) -> DataFrame:
@@ -299,13 +340,24 @@ class WeeklyJob:
         return all_airings(self.unified(), self.week, t.group_owners, t.markets, t.daypart_rules)
 
     def enriched(self, keep_rule: bool = False) -> DataFrame:
+        if not keep_rule:
+            return self._enriched
         t = self.t
         return enriched_airings(self.weekly(), t.group_owners, t.markets, t.week_parts,
-                                t.daypart_rules, keep_rule=keep_rule)
+                                t.daypart_rules, keep_rule=True)
+
+    @cached_property
+    def _enriched(self) -> DataFrame:
+        t = self.t
+        return enriched_airings(self.weekly(), t.group_owners, t.markets, t.week_parts, t.daypart_rules)
 
     def active_stations(self) -> DataFrame:
         return self.weekly().select("Station").distinct()
 
     def report(self) -> DataFrame:
+        return self._report
+
+    @cached_property
+    def _report(self) -> DataFrame:
         products = self.t.products if self.with_product_names else None
         return station_report(self.enriched(), self.t.station_master, products, self.active_stations())
