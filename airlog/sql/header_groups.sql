@@ -1,0 +1,17 @@
+-- header_groups: DuckDB statement of the query's result over the stored tables.
+WITH
+hdr AS (
+  SELECT file_id, file_name, size_bytes, header_line,
+    list_transform(string_split(CASE WHEN starts_with(header_line, chr(65279)) THEN substr(header_line, 2)
+                                     ELSE header_line END, chr(9)), lambda x: trim(x, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160))) AS names
+  FROM feed_files
+),
+hdr2 AS (
+  SELECT *, list_filter(list_transform(names, lambda x: CASE WHEN x = 'Agency' THEN 'Agency' WHEN x = 'Advertiser' THEN 'Advertiser' WHEN x = 'Product' THEN 'Product' WHEN x = 'Estimate' THEN 'Estimate' WHEN x = 'Market Code' THEN 'MarketCode' WHEN x = 'Market Rank' THEN 'MktRank' WHEN x = 'Market' THEN 'Market' WHEN x = 'Network' THEN 'Network' WHEN x = 'Station' THEN 'Station' WHEN x = 'Media Type' THEN 'Medium' WHEN x = 'Week Of' THEN 'WeekOf' WHEN x = 'Type of Demographic' THEN 'DemoOrder' WHEN x = 'Demographic' THEN 'demo' WHEN x = 'Buy Rotation' THEN 'BuyRotation' WHEN x = 'Buy Time Period' THEN 'BuyFm_To' WHEN x = 'Buy Prg Name' THEN 'BuyPgmName' WHEN x = 'Spot Length' THEN 'LengthOfSpot' WHEN x = 'ISCI in Buy' THEN 'BuyCommercial' WHEN x = 'Buy Dayprt' THEN 'BuyDayPart' WHEN x = 'Air Date' THEN 'AirDate' WHEN x = 'Air Day' THEN 'AirDay' WHEN x = 'Air Time' THEN 'AirTime' WHEN x = 'ISCI Length' THEN 'DurationCml' WHEN x = 'Air ISCI' THEN 'AirISCI' WHEN x = 'Cmml Title' THEN 'ISCI_ADID_Title' WHEN x = 'Aired Prg Name' THEN 'AirProgram' WHEN x = 'Est Ratings' THEN 'EstRatings' WHEN x = 'Act Ratings' THEN 'ActRatings' WHEN x = 'Act Impression' THEN 'ActImpression' WHEN x = 'Rtg Source' THEN 'RtgSource' WHEN x = 'Buy Count' THEN 'BuyCount' WHEN x = 'Air Count' THEN 'AirCount' WHEN x = 'Air Detected Event' THEN 'AirDetectedEvent' WHEN x = 'ActRatingDisply' THEN 'ActRatingDisply' WHEN x = 'NationalMktCount' THEN 'NationalMktCount' WHEN x = 'NationalMktMin' THEN 'NationalMktMin' WHEN x = 'ActImpressionDisplay' THEN 'ActImpressionDisplay' WHEN x = 'ReportFlag' THEN 'ReportFlag' END), lambda x: x IS NOT NULL) AS conf
+  FROM hdr
+),
+prof AS (
+  SELECT *, len(conf) > len(list_distinct(conf)) AS collision FROM hdr2
+)
+SELECT header_line, count(*) AS files, sum(size_bytes) AS bytes, min(file_id) AS first_file, NOT bool_or(collision) AS readable
+FROM prof WHERE header_line IS NOT NULL GROUP BY header_line
