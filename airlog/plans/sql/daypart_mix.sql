@@ -146,15 +146,15 @@ weekly AS (
   WHERE AirDate BETWEEN DATE '2026-02-02' AND DATE '2026-02-08' AND (air_sec IS NULL OR air_sec NOT BETWEEN 7200 AND 21599)
 ),
 zone AS (
-  SELECT trim(market_code, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160)) AS k, arg_min(trim(time_zone, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160)), line_no) AS TimeZone
+  SELECT trim(market_code, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160)) AS k, arg_min_null(trim(time_zone, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160)), line_no) AS TimeZone
   FROM markets WHERE market_code IS NOT NULL GROUP BY 1
 ),
 owner AS (
-  SELECT trim(ono_station, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160)) AS k, arg_min(trim(group_owner, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160)), line_no) AS Group_Owners
+  SELECT trim(ono_station, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160)) AS k, arg_min_null(trim(group_owner, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160)), line_no) AS Group_Owners
   FROM group_owners WHERE ono_station IS NOT NULL GROUP BY 1
 ),
 wpart AS (
-  SELECT trim(day, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160)) AS k, arg_min(trim(weekbreak, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160)), line_no) AS Weekbreak, arg_min(trim(day_num, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160)), line_no) AS DayNum
+  SELECT trim(day, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160)) AS k, arg_min_null(trim(weekbreak, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160)), line_no) AS Weekbreak, arg_min_null(trim(day_num, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160)), line_no) AS DayNum
   FROM week_parts WHERE day IS NOT NULL GROUP BY 1
 ),
 rules AS (
@@ -171,7 +171,7 @@ labelled AS (
   LEFT JOIN wpart p ON w.AirDay = p.k
 ),
 first_rule AS (
-  SELECT l.rid, arg_min(r.daypart, r.rule_no) AS daypart, min(r.rule_no) AS rule_no
+  SELECT l.rid, arg_min_null(r.daypart, r.rule_no) AS daypart, min(r.rule_no) AS rule_no
   FROM labelled l JOIN rules r
     ON r.ntwrk = l.Network AND r.tz = l.TimeZone AND r.dow = l.AirDay
    AND l.air_sec BETWEEN r.s AND r.e
@@ -226,7 +226,7 @@ enriched AS (
   FROM labelled l LEFT JOIN first_rule fr ON fr.rid = l.rid
 ),
 pname AS (
-  SELECT trim(product, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160)) AS k, arg_min(trim(translation, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160)), line_no) AS Translation
+  SELECT trim(product, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160)) AS k, arg_min_null(trim(translation, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160)), line_no) AS Translation
   FROM products WHERE product IS NOT NULL GROUP BY 1
 ),
 matched AS (

@@ -145,6 +145,6 @@ weekly AS (
   SELECT * EXCLUDE (air_sec) FROM dated
   WHERE AirDate BETWEEN DATE '2026-02-02' AND DATE '2026-02-08' AND (air_sec IS NULL OR air_sec NOT BETWEEN 7200 AND 21599)
 ),
-sm AS (SELECT call_sign AS k, arg_min(market_name, line_no) AS market_name FROM station_master WHERE call_sign IS NOT NULL GROUP BY 1)
+sm AS (SELECT call_sign AS k, arg_min_null(market_name, line_no) AS market_name FROM station_master WHERE call_sign IS NOT NULL GROUP BY 1)
 SELECT w.Station, w.Market, sm.market_name, CAST(count(*) AS BIGINT) AS lines
 FROM weekly w JOIN sm ON w.Station = sm.k WHERE w.Market IS DISTINCT FROM sm.market_name GROUP BY ALL
