@@ -274,7 +274,7 @@ def owner_group_lookup(spark: SparkSession, root: str) -> DataFrame:
 
 def time_zone_lookup(spark: SparkSession, root: str) -> DataFrame:
     job = _job(spark, root)
-    return A.time_zone_resolution(in_window(job.unified(), WEEK), job.t.markets)
+    return A.time_zone_resolution(job.in_window(), job.t.markets)
 
 
 def week_part_lookup(spark: SparkSession, root: str) -> DataFrame:
@@ -322,11 +322,13 @@ def stage_row_counts(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(window).alias("window"), F.count_if(weekly).alias("weekly"))
     report = job.report().agg(F.count("*").alias("report"),
                               F.count_if(F.col("Product").isNull()).alias("placeholder"))
-    stages = ["feed", "usable", "tracked", "window", "weekly", "report", "placeholder"]
-    both = feed_counts.join(report, F.lit(True), "inner")
-    return both.select(F.explode(F.array(*[
-        F.struct(F.lit(s).alias("stage"), F.col(s).cast("bigint").alias("rows")) for s in stages
-    ])).alias("r")).select("r.*")
+    def as_rows(df: DataFrame, stages: list[str]) -> DataFrame:
+        return df.select(F.explode(F.array(*[
+            F.struct(F.lit(s).alias("stage"), F.col(s).cast("bigint").alias("rows")) for s in stages
+        ])).alias("r")).select("r.*")
+
+    return as_rows(feed_counts, ["feed", "usable", "tracked", "window", "weekly"]).unionByName(
+        as_rows(report, ["report", "placeholder"]))
 
 
 def run_reconciliation(spark: SparkSession, root: str) -> DataFrame:
@@ -389,7 +391,7 @@ def airing_volume_anomalies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def market_rank_labels(spark: SparkSession, root: str) -> DataFrame:
-    return A.market_rank_labels(in_window(_job(spark, root).unified(), WEEK))
+    return A.market_rank_labels(_job(spark, root).in_window())
 
 
 def silent_stations(spark: SparkSession, root: str) -> DataFrame:
@@ -408,7 +410,7 @@ def market_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def overnight_airings(spark: SparkSession, root: str) -> DataFrame:
-    return A.overnight_airings(in_window(_job(spark, root).unified(), WEEK))
+    return A.overnight_airings(_job(spark, root).in_window())
 
 
 def hour_profile(spark: SparkSession, root: str) -> DataFrame:

@@ -41,7 +41,8 @@ def multi_week_report(tables, mondays: Sequence[dt.date], *, with_product_names:
     """
     mondays = sorted(mondays)
     span = ReportWeek(mondays[0], mondays[-1] + dt.timedelta(days=6))
-    u = unified if unified is not None else unified_feed(tables.airing_feed, tables.feed_files, tables.products)
+    u = unified if unified is not None else unified_feed(tables.airing_feed, tables.feed_files, tables.products,
+                                                           window=span)
     weekly = weekly_airings(u, span).withColumn("report_week", monday_of("AirDate"))
     weekly = weekly.where(F.col("report_week").isin(mondays))
     enriched = enriched_airings(weekly.drop("report_week"), tables.group_owners, tables.markets,

@@ -44,6 +44,9 @@ from airlog.operators.joins import (
 )
 
 
+_MAX_WINDOW_DAYS = 3_660
+
+
 class NoUsableFeedError(RuntimeError):
     """Raised when no feed file is large enough and free of colliding header names."""
 
@@ -61,17 +64,24 @@ def unified_feed(
     keep: Sequence[str] = (),
     min_bytes: int = MIN_READ_BYTES,
     allowlist: bool = True,
+    window: ReportWeek | None = None,
 ) -> DataFrame:
     """Feed lines of usable files, conformed to the 38-column layout, tracked products only.
 
     ``keep`` names file columns to carry along (``file_id``, ``file_name``,
-    ``modified_at``).  Raises :class:`NoUsableFeedError` when no file is usable.
+    ``modified_at``).  With ``window``, lines whose raw air date cannot fall in it
+    are dropped before the header join, so conforming and parsing touch only the
+    window's lines; callers still apply :func:`in_window`, which also drops lines
+    whose file has no air-date column.  Raises :class:`NoUsableFeedError` when no
+    file is usable.
     """
     flags = usable_files(files, min_bytes)
     n = row_count(flags)
     if n == 0:
         raise NoUsableFeedError("no feed file is larger than %d bytes with a readable header" % min_bytes)
     flags = F.broadcast(flags) if n <= BROADCAST_MAX_ROWS else flags
+    if window is not None and (window.end - window.start).days <= _MAX_WINDOW_DAYS:
+        lines = lines.where(strip("air_date").isin(window_date_texts(window.start, window.end)))
     if not allowlist:
         return conform_lines(lines, flags, keep=list(keep))
     codes = tracked_codes(products)
@@ -95,9 +105,6 @@ def within_days(d: Column, start, end) -> Column:
     return F.abs(F.datediff(d, F.lit(start)) * 2 - F.lit(span)) <= F.lit(span)
 
 
-_MAX_WINDOW_DAYS = 3_660
-
-
 def window_date_texts(start: dt.date, end: dt.date) -> list[str]:
     """Every text that parses as an air date inside the inclusive window.
 
@@ -328,16 +335,24 @@ class WeeklyJob:
     def _unified(self) -> DataFrame:
         return unified_feed(self.t.airing_feed, self.files, self.t.products)
 
+    @cached_property
+    def _unified_in_week(self) -> DataFrame:
+        return unified_feed(self.t.airing_feed, self.files, self.t.products, window=self.week)
+
     def weekly(self) -> DataFrame:
         return self._weekly
 
     @cached_property
     def _weekly(self) -> DataFrame:
-        return weekly_airings(self.unified(), self.week)
+        return weekly_airings(self._unified_in_week, self.week)
+
+    def in_window(self) -> DataFrame:
+        """Unified lines of the window with the air date parsed (no blackout)."""
+        return in_window(self._unified_in_week, self.week)
 
     def all_airings(self) -> DataFrame:
         t = self.t
-        return all_airings(self.unified(), self.week, t.group_owners, t.markets, t.daypart_rules)
+        return all_airings(self._unified_in_week, self.week, t.group_owners, t.markets, t.daypart_rules)
 
     def enriched(self, keep_rule: bool = False) -> DataFrame:
         if not keep_rule:
