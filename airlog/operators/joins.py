@@ -119,3 +119,47 @@ def is_in_small_set(
         head = distinct.limit(max_values + 1).collect()
         _ROW_COUNTS[key] = None if len(head) > max_values else sorted(r[0] for r in head)
     return _ROW_COUNTS[key]
+
+
+def hot_keys(facts: DataFrame, key: str, *, share: float = 0.01, max_keys: int = 1_000) -> list:
+    """Keys holding more than ``share`` of the rows (at most ``1 / share`` can).
+
+    The count is a partial aggregation on one column, so it costs a narrow scan and
+    a shuffle of one row per key and task.
+    """
+    total = facts.count()
+    if total == 0:
+        return []
+    heavy = facts.groupBy(key).count().where(F.col("count") > total * share)
+    rows = heavy.limit(max_keys).collect()
+    return [r[0] for r in rows if r[0] is not None]
+
+
+def salted_inner_join(
+    facts: DataFrame,
+    dim: DataFrame,
+    fact_key: str,
+    dim_key: str,
+    *,
+    salts: int = 64,
+    share: float = 0.01,
+) -> DataFrame:
+    """Inner equi-join for a dimension too big to broadcast, safe against hot keys.
+
+    Lines of a hot key are spread over ``salts`` sub-keys by a hash of the whole
+    line, and only the dimension rows of hot keys are repeated once per sub-key, so
+    no task receives all lines of one key.  Other keys join as usual.  The output
+    is the same as ``facts.join(dim, facts[fact_key] == dim[dim_key])``.
+    """
+    hot = hot_keys(facts, fact_key, share=share)
+    if not hot:
+        return facts.join(dim, facts[fact_key] == dim[dim_key], "inner")
+    is_hot = F.col(fact_key).isin(hot)
+    salt = F.when(is_hot, F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]), F.lit(salts))).otherwise(F.lit(0))
+    f = facts.withColumn("_salt", salt.cast("int"))
+    d = dim.withColumn(
+        "_salt",
+        F.explode(F.when(F.col(dim_key).isin(hot), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))),
+    )
+    joined = f.join(d, (f[fact_key] == d[dim_key]) & (f["_salt"] == d["_salt"]), "inner")
+    return joined.drop(f["_salt"]).drop(d["_salt"])

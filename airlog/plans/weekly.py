@@ -40,6 +40,7 @@ from airlog.operators.joins import (
     is_in_small_set,
     left_lookup,
     row_count,
+    salted_inner_join,
     table_rows,
 )
 
@@ -285,6 +286,7 @@ def station_report(
     *,
     extra_keys: Sequence[str] = (),
     master_rows: DataFrame | None = None,
+    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """The 43-column station report: every master row with its airings, or one placeholder.
 
@@ -301,15 +303,21 @@ def station_report(
         lines = enriched.withColumn("Translation", F.lit(""))
     lines = lines.drop("Market")
     # The plain master is bounded by its table; an expanded one is counted.
-    small = bounded_broadcast(master, bound_by=station_master) if master_rows is None else bounded_broadcast(master)
+    rows = table_rows(station_master) if master_rows is None else row_count(master)
+    fits = rows <= max_broadcast_rows
+    small = F.broadcast(master) if fits else master
     # Join on the station (and extra keys); the master side's Station is kept.
     renamed = lines.withColumnRenamed("Station", "_line_station")
     for k in extra_keys:
         renamed = renamed.withColumnRenamed(k, f"_line_{k}")
-    cond = small["Station"] == renamed["_line_station"]
-    for k in extra_keys:
-        cond = cond & (small[k] == renamed[f"_line_{k}"])
-    matched = renamed.join(small, cond, "inner")
+    if fits or extra_keys:
+        cond = small["Station"] == renamed["_line_station"]
+        for k in extra_keys:
+            cond = cond & (small[k] == renamed[f"_line_{k}"])
+        matched = renamed.join(small, cond, "inner")
+    else:
+        # A master too big to broadcast: shuffle join with busy stations split.
+        matched = salted_inner_join(renamed, master, "_line_station", "Station")
     report = matched.select(*[F.col(k) for k in extra_keys], *_report_line_columns(matched))
     silent = master.join(active_stations, ["Station", *extra_keys], "left_anti")
     placeholders = silent.select(*[F.col(k) for k in extra_keys], *_placeholder_columns())

@@ -113,3 +113,17 @@ def test_report_plan_has_no_python_or_cross_product(spark, root):
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan
     assert "PushedFilters: [In(product" in plan
+
+
+def test_report_without_broadcast_equals_broadcast(spark, root):
+    """The shuffle path with busy stations split gives the same report rows."""
+    from airlog.plans.weekly import station_report
+
+    job = WeeklyJob(AiringTables(spark, root), DEFAULT_WEEK)
+    t = job.t
+    base = job.report()
+    shuffled = station_report(job.enriched(), t.station_master, t.products, job.active_stations(),
+                              max_broadcast_rows=0)
+    a = sorted(map(tuple, base.collect()), key=repr)
+    b = sorted(map(tuple, shuffled.collect()), key=repr)
+    assert a == b
