@@ -83,7 +83,10 @@ def first_per_key(
         .select(key_name, *[F.col("_first")[n].alias(n) for n in value_names])
     )
     # The reduced lookup has at most as many rows as its source table.
-    return bounded_broadcast(first, bound_by=lookup)
+    fits = table_rows(lookup) <= BROADCAST_MAX_ROWS
+    out = F.broadcast(first) if fits else first
+    out.broadcastable = fits
+    return out
 
 
 def left_lookup(
@@ -96,8 +99,11 @@ def left_lookup(
 ) -> DataFrame:
     """Left join a one-row-per-key lookup onto the facts and drop the lookup key.
 
-    Lookups from :func:`first_per_key` already carry their broadcast decision.
+    Lookups from :func:`first_per_key` already carry their broadcast decision; one
+    too big to broadcast is joined with busy keys split (:func:`salted_inner_join`).
     """
+    if isinstance(fact_key, str) and not getattr(lookup, "broadcastable", True):
+        return salted_inner_join(facts, lookup, fact_key, key_name, how="left").drop(key_name)
     fk = F.col(fact_key) if isinstance(fact_key, str) else fact_key
     return facts.join(lookup, fk == lookup[key_name], "left").drop(lookup[key_name])
 
@@ -143,17 +149,18 @@ def salted_inner_join(
     *,
     salts: int = 64,
     share: float = 0.01,
+    how: str = "inner",
 ) -> DataFrame:
-    """Inner equi-join for a dimension too big to broadcast, safe against hot keys.
+    """Equi-join (inner or left) with a dimension too big to broadcast, safe against hot keys.
 
     Lines of a hot key are spread over ``salts`` sub-keys by a hash of the whole
     line, and only the dimension rows of hot keys are repeated once per sub-key, so
     no task receives all lines of one key.  Other keys join as usual.  The output
-    is the same as ``facts.join(dim, facts[fact_key] == dim[dim_key])``.
+    is the same as ``facts.join(dim, facts[fact_key] == dim[dim_key], how)``.
     """
     hot = hot_keys(facts, fact_key, share=share)
     if not hot:
-        return facts.join(dim, facts[fact_key] == dim[dim_key], "inner")
+        return facts.join(dim, facts[fact_key] == dim[dim_key], how)
     is_hot = F.col(fact_key).isin(hot)
     salt = F.when(is_hot, F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]), F.lit(salts))).otherwise(F.lit(0))
     f = facts.withColumn("_salt", salt.cast("int"))
@@ -161,5 +168,5 @@ def salted_inner_join(
         "_salt",
         F.explode(F.when(F.col(dim_key).isin(hot), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))),
     )
-    joined = f.join(d, (f[fact_key] == d[dim_key]) & (f["_salt"] == d["_salt"]), "inner")
+    joined = f.join(d, (f[fact_key] == d[dim_key]) & (f["_salt"] == d["_salt"]), how)
     return joined.drop(f["_salt"]).drop(d["_salt"])

@@ -127,3 +127,16 @@ def test_report_without_broadcast_equals_broadcast(spark, root):
     a = sorted(map(tuple, base.collect()), key=repr)
     b = sorted(map(tuple, shuffled.collect()), key=repr)
     assert a == b
+
+
+def test_lookup_without_broadcast_equals_broadcast(spark, root, monkeypatch):
+    """Lookups joined by shuffle with busy keys split give the same enriched lines."""
+    import airlog.operators.joins as J
+
+    t = AiringTables(spark, root)
+    base = WeeklyJob(t, DEFAULT_WEEK).enriched()
+    a = sorted(map(tuple, base.collect()), key=repr)
+    monkeypatch.setattr(J, "BROADCAST_MAX_ROWS", 0)
+    shuffled = WeeklyJob(t, DEFAULT_WEEK).enriched()
+    b = sorted(map(tuple, shuffled.collect()), key=repr)
+    assert a == b
