@@ -58,6 +58,17 @@ VENDOR_HEADER_MAP: dict[str, str] = {
 # The 38-column conformed feed layout, in order.
 FEED_COLUMNS: list[str] = list(dict.fromkeys(VENDOR_HEADER_MAP.values()))
 
+# Header name -> layout column for reading files.  Renaming leaves unknown names as
+# they are, so a header that already uses a layout name (``MarketCode``) provides
+# that column too; with ``Market Code`` beside it the two collide.  The layout names
+# with '-' and '/' are accepted in their original spelling as well.
+HEADER_MAP: dict[str, str] = {
+    **VENDOR_HEADER_MAP,
+    **{c: c for c in FEED_COLUMNS},
+    "BuyFm-To": "BuyFm_To",
+    "ISCI/ADID Title": "ISCI_ADID_Title",
+}
+
 # Columns of the stored feed-line table (one column per vendor field, in vendor order).
 # They line up one-to-one with the first 33 layout columns.
 LINE_FIELDS: list[str] = [

@@ -17,13 +17,13 @@ from airlog.config import (
     LINE_TO_FEED,
     MIN_READ_BYTES,
     OPTIONAL_FEED_COLUMNS,
-    VENDOR_HEADER_MAP,
+    HEADER_MAP,
 )
 from airlog.functions.text import strip
 
 
 def _header_map() -> Column:
-    return F.create_map(*[F.lit(x) for kv in VENDOR_HEADER_MAP.items() for x in kv])
+    return F.create_map(*[F.lit(x) for kv in HEADER_MAP.items() for x in kv])
 
 
 def header_names(header_line: str | Column = "header_line") -> Column:

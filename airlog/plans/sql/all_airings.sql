@@ -38,7 +38,35 @@ header_map(vendor, conformed) AS (VALUES
     ('NationalMktCount', 'NationalMktCount'),
     ('NationalMktMin', 'NationalMktMin'),
     ('ActImpressionDisplay', 'ActImpressionDisplay'),
-    ('ReportFlag', 'ReportFlag')
+    ('ReportFlag', 'ReportFlag'),
+    ('MarketCode', 'MarketCode'),
+    ('MktRank', 'MktRank'),
+    ('Medium', 'Medium'),
+    ('WeekOf', 'WeekOf'),
+    ('DemoOrder', 'DemoOrder'),
+    ('demo', 'demo'),
+    ('BuyRotation', 'BuyRotation'),
+    ('BuyFm_To', 'BuyFm_To'),
+    ('BuyPgmName', 'BuyPgmName'),
+    ('LengthOfSpot', 'LengthOfSpot'),
+    ('BuyCommercial', 'BuyCommercial'),
+    ('BuyDayPart', 'BuyDayPart'),
+    ('AirDate', 'AirDate'),
+    ('AirDay', 'AirDay'),
+    ('AirTime', 'AirTime'),
+    ('DurationCml', 'DurationCml'),
+    ('AirISCI', 'AirISCI'),
+    ('ISCI_ADID_Title', 'ISCI_ADID_Title'),
+    ('AirProgram', 'AirProgram'),
+    ('EstRatings', 'EstRatings'),
+    ('ActRatings', 'ActRatings'),
+    ('ActImpression', 'ActImpression'),
+    ('RtgSource', 'RtgSource'),
+    ('BuyCount', 'BuyCount'),
+    ('AirCount', 'AirCount'),
+    ('AirDetectedEvent', 'AirDetectedEvent'),
+    ('BuyFm-To', 'BuyFm_To'),
+    ('ISCI/ADID Title', 'ISCI_ADID_Title')
 ),
 file_names AS (
   SELECT file_id, size_bytes, unnest(string_split(
