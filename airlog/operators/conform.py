@@ -62,8 +62,8 @@ def usable_condition(min_bytes: int = MIN_READ_BYTES) -> Column:
 def usable_files(files: DataFrame, min_bytes: int = MIN_READ_BYTES) -> DataFrame:
     """Usable files with one boolean ``has_<column>`` per conformed column of the layout."""
     prof = header_profile(files).where(usable_condition(min_bytes))
-    flags = [F.array_contains("conformed", c).alias(f"has_{c}") for c in FEED_COLUMNS]
-    return prof.select("file_id", "file_name", "modified_at", "size_bytes", *flags)
+    flags = [f"array_contains(conformed, '{c}') AS `has_{c}`" for c in FEED_COLUMNS]
+    return prof.selectExpr("file_id", "file_name", "modified_at", "size_bytes", *flags)
 
 
 def conform_lines(lines: DataFrame, files_flags: DataFrame, *, keep: list[str] | None = None) -> DataFrame:
@@ -75,9 +75,7 @@ def conform_lines(lines: DataFrame, files_flags: DataFrame, *, keep: list[str] |
     """
     keep = keep or []
     joined = lines.join(files_flags, "file_id", "inner")
-    cols = [
-        F.when(F.col(f"has_{conf}"), F.col(field)).otherwise(F.lit("")).alias(conf)
-        for field, conf in LINE_TO_FEED.items()
-    ]
-    cols += [F.lit("").alias(c) for c in OPTIONAL_FEED_COLUMNS]
-    return joined.select(*[F.col(k) for k in keep], *cols)
+    # Written as SQL text: one call per column keeps planning cheap for 38 columns.
+    cols = [f"CASE WHEN `has_{conf}` THEN `{field}` ELSE '' END AS `{conf}`" for field, conf in LINE_TO_FEED.items()]
+    cols += [f"'' AS `{c}`" for c in OPTIONAL_FEED_COLUMNS]
+    return joined.selectExpr(*[f"`{k}`" for k in keep], *cols)

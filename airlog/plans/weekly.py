@@ -260,9 +260,16 @@ def _report_line_columns(df: DataFrame) -> list[Column]:
         "TIMP": F.coalesce(F.col("ActImpression"), zero),
         "Length_in_Min": dur / 60.0,
         "TRP": F.coalesce(F.col("ActRatings"), zero),
-        **{c: zero for c in PLACEHOLDER_MEASURES},
     }
-    return [(exprs[n] if n in exprs else F.col(n)).cast(t).alias(n) for n, t in REPORT_SCHEMA]
+    out = []
+    for n, t in REPORT_SCHEMA:
+        if n in PLACEHOLDER_MEASURES:
+            out.append(F.expr(f"CAST(0 AS {t}) AS `{n}`"))
+        elif n in exprs:
+            out.append(exprs[n].cast(t).alias(n))
+        else:
+            out.append(F.col(n))
+    return out
 
 
 def _placeholder_columns() -> list[Column]:
@@ -272,9 +279,9 @@ def _placeholder_columns() -> list[Column]:
         if n in master:
             cols.append(F.col(n))
         elif t in ("double", "bigint"):
-            cols.append(F.lit(0).cast(t).alias(n))
+            cols.append(F.expr(f"CAST(0 AS {t}) AS `{n}`"))
         else:
-            cols.append(F.lit(None).cast(t).alias(n))
+            cols.append(F.expr(f"CAST(NULL AS {t}) AS `{n}`"))
     return cols
 
 
