@@ -97,10 +97,10 @@ def unified_feed(
 
 
 def within_days(d: Column, start, end) -> Column:
-    """``start <= d <= end`` written with a single reference to ``d``.
+    """``start <= d <= end`` written with a single use of ``d``.
 
     The optimizer inlines a parsed column into every place a filter uses it; one
-    reference keeps the date parsed once per row.
+    use keeps the date parsed once per row.
     """
     span = (end - start).days
     return F.abs(F.datediff(d, F.lit(start)) * 2 - F.lit(span)) <= F.lit(span)
@@ -140,7 +140,7 @@ def in_window(df: DataFrame, week: ReportWeek, date_col: str = "AirDate") -> Dat
 def outside_blackout(seconds: Column) -> Column:
     """True unless the seconds lie in the overnight blackout; NULL seconds pass.
 
-    Written with one reference to ``seconds`` (see :func:`within_days`).
+    Written with one use of ``seconds`` (see :func:`within_days`).
     """
     lo, hi = BLACKOUT_SECONDS
     return F.coalesce(F.abs(seconds * 2 - F.lit(lo + hi)) > F.lit(hi - lo), F.lit(True))

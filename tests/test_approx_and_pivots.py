@@ -140,3 +140,22 @@ def test_lookup_without_broadcast_equals_broadcast(spark, root, monkeypatch):
     shuffled = WeeklyJob(t, DEFAULT_WEEK).enriched()
     b = sorted(map(tuple, shuffled.collect()), key=repr)
     assert a == b
+
+
+def test_report_ignores_partitioning_and_column_order(spark, root):
+    """The same lines in another partitioning and column order give the same report."""
+    t = AiringTables(spark, root)
+    base = sorted(map(tuple, WeeklyJob(t, DEFAULT_WEEK).report().collect()), key=repr)
+
+    class Shuffled:
+        def __init__(self, inner):
+            self._inner = inner
+            cols = list(reversed(inner.airing_feed.columns))
+            self.airing_feed = inner.airing_feed.repartition(5).select(*cols)
+            self.feed_files = inner.feed_files.repartition(3)
+
+        def __getattr__(self, name):
+            return getattr(self._inner, name)
+
+    other = sorted(map(tuple, WeeklyJob(Shuffled(t), DEFAULT_WEEK).report().collect()), key=repr)
+    assert base == other
