@@ -123,9 +123,8 @@ def product_name_resolution(report: DataFrame, products: DataFrame | None) -> Da
 
 def owner_mismatch_audit(station_master: DataFrame, group_owners: DataFrame) -> DataFrame:
     """Master stations whose owner differs from their group owner (trimmed, case-sensitive)."""
-    out = left_lookup(station_master, owner_lookup(group_owners), "call_sign", key_name="_go_key")
-    matched = out.join(bounded_broadcast(owner_lookup(group_owners).select(F.col("_go_key").alias("_m"))),
-                       F.col("call_sign") == F.col("_m"), "left_semi")
+    owners = owner_lookup(group_owners)
+    matched = station_master.join(owners, station_master["call_sign"] == owners["_go_key"], "inner")
     owner = strip("owner")
     return matched.where(~owner.eqNullSafe(F.col("Group_Owners"))).select(
         "line_no", "call_sign", owner.alias("owner"), F.col("Group_Owners").alias("group_owner"))

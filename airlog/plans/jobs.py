@@ -18,18 +18,16 @@ from airlog.config import (
     BACKFILL_FIRST_MONDAY,
     BACKFILL_LAST_MONDAY,
     DEFAULT_WEEK,
-    FEED_COLUMNS,
-    LINE_FIELDS,
     ReportWeek,
 )
 from airlog.functions.text import air_seconds, parse_air_date
-from airlog.operators.conform import usable_condition, header_profile, usable_files
+from airlog.operators.conform import usable_files
 from airlog.operators.daypart import load_rules
 from airlog.plans import audits as A
 from airlog.plans import dashboard as D
 from airlog.plans import files as FL
 from airlog.plans import storage as S
-from airlog.plans.weekly import WeeklyJob, in_window, outside_blackout, tracked_codes, within_days
+from airlog.plans.weekly import WeeklyJob, outside_blackout, tracked_codes, within_days
 from airlog.session import new_work_dir
 from airlog.sources.tables import AiringTables
 

@@ -99,3 +99,15 @@ def store_quarantine(quarantined: DataFrame, path: str) -> DataFrame:
     """Write quarantined lines to their own table and read them back."""
     quarantined.write.mode("overwrite").parquet(path)
     return quarantined.sparkSession.read.parquet(path)
+
+
+def run_weekly_job(tables, week: ReportWeek, csv_path: str, *, with_product_names: bool = True) -> str:
+    """The weekly job end to end: feed files and lookups in, one report CSV out.
+
+    Raises :class:`airlog.plans.weekly.NoUsableFeedError` before any work when no feed
+    file is usable.  Returns the CSV path.
+    """
+    from airlog.plans.weekly import WeeklyJob
+
+    report = WeeklyJob(tables, week, with_product_names=with_product_names).report()
+    return write_report_csv(report, csv_path)

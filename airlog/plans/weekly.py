@@ -35,7 +35,6 @@ from airlog.functions.text import air_seconds, parse_air_date, parse_number, par
 from airlog.operators.conform import conform_lines, usable_files
 from airlog.operators.daypart import apply_daypart, load_rules, rules_by_key
 from airlog.operators.joins import (
-    bounded_broadcast,
     first_per_key,
     is_in_small_set,
     left_lookup,

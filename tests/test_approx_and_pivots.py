@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from airlog.config import DEFAULT_WEEK, SPOT_KEY
 from airlog.operators.daypart import apply_daypart, first_rule_by_window, load_rules, rules_by_key
 from airlog.functions.text import air_seconds
-from airlog.plans import audits as A
 from airlog.plans import dashboard as D
 from airlog.plans import jobs
 from airlog.plans.weekly import WeeklyJob

@@ -140,3 +140,25 @@ def test_extra_demo_changes_no_aired_or_minutes(spark, job):
     before = {r["Station"]: (r["aired"], r["minutes"]) for r in D.station_measures(report).collect()}
     after = {r["Station"]: (r["aired"], r["minutes"]) for r in D.station_measures(report.unionByName(extra)).collect()}
     assert before == after
+
+
+def test_weekly_job_writes_one_csv(spark, job, tmp_path):
+    from airlog.plans.storage import run_weekly_job
+    from airlog.sinks.files import read_report_csv
+
+    path = run_weekly_job(job.t, job.week, str(tmp_path / "report.csv"))
+    assert (tmp_path / "report.csv").is_file()
+    text = (tmp_path / "report.csv").read_text()
+    assert text.splitlines()[0].startswith("AirTime,Rank,Market,Station")
+    assert "03/09/2026" in text
+    back = sorted(map(tuple, read_report_csv(spark, path).collect()), key=repr)
+    assert back == sorted(map(tuple, job.report().collect()), key=repr)
+
+
+def test_no_usable_file_fails(spark):
+    from airlog.plans.weekly import NoUsableFeedError
+
+    t = Tables(spark)
+    t.feed_files = t.feed_files.where("size_bytes <= 400")
+    with pytest.raises(NoUsableFeedError):
+        WeeklyJob(t, ReportWeek(dt.date(2026, 3, 9), dt.date(2026, 3, 15))).report()
