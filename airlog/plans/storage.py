@@ -13,6 +13,7 @@ from airlog.functions.labels import monday_of
 from airlog.functions.text import parse_air_date
 from airlog.plans.weekly import (
     _master,
+    active_stations,
     enriched_airings,
     station_report,
     unified_feed,
@@ -47,7 +48,7 @@ def multi_week_report(tables, mondays: Sequence[dt.date], *, with_product_names:
     weekly = weekly.where(F.col("report_week").isin(mondays))
     enriched = enriched_airings(weekly.drop("report_week"), tables.group_owners, tables.markets,
                                 tables.week_parts, tables.daypart_rules).withColumn("report_week", monday_of("AirDate"))
-    active = weekly.select("Station", "report_week").distinct()
+    active = active_stations(u, span, by_week=True).where(F.col("report_week").isin(mondays))
     master_weeks = _master(tables.station_master).withColumn(
         "report_week", F.explode(F.array(*[F.lit(m) for m in mondays])))
     products = tables.products if with_product_names else None

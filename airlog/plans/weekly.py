@@ -30,7 +30,7 @@ from airlog.config import (
     REPORT_SCHEMA,
     ReportWeek,
 )
-from airlog.functions.labels import designation, owner_flag, padded_rank, rank_integer
+from airlog.functions.labels import designation, monday_of, owner_flag, padded_rank, rank_integer
 from airlog.functions.text import air_seconds, parse_air_date, parse_number, parse_whole_number, strip
 from airlog.operators.conform import conform_lines, usable_files
 from airlog.operators.daypart import apply_daypart, load_rules, rules_by_key
@@ -150,6 +150,20 @@ def weekly_airings(unified: DataFrame, week: ReportWeek) -> DataFrame:
     return in_window(unified, week).where(outside_blackout(air_seconds("AirTime")))
 
 
+def active_stations(unified: DataFrame, week: ReportWeek, *, by_week: bool = False) -> DataFrame:
+    """Distinct stations (and weeks) with at least one weekly airing.
+
+    Whether a line is weekly depends only on its station, air-date text and air-time
+    text, so those triples are de-duplicated first (map-side combined; the feed
+    repeats each spot per demo) and only the distinct triples are parsed.
+    """
+    triples = unified.select("Station", "AirDate", "AirTime").distinct()
+    kept = weekly_airings(triples, week)
+    if by_week:
+        return kept.select("Station", monday_of("AirDate").alias("report_week")).distinct()
+    return kept.select("Station").distinct()
+
+
 def _numbers(df: DataFrame) -> DataFrame:
     return df.withColumns({c: parse_number(c) for c in NUMERIC_FEED_COLUMNS})
 
@@ -381,7 +395,7 @@ class WeeklyJob:
         return enriched_airings(self.weekly(), t.group_owners, t.markets, t.week_parts, t.daypart_rules)
 
     def active_stations(self) -> DataFrame:
-        return self.weekly().select("Station").distinct()
+        return active_stations(self._unified_in_week, self.week)
 
     def report(self) -> DataFrame:
         return self._report
