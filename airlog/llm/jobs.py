@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlog.llm import decontamination, exact_dedup
+from airlog.llm import personal_data as pii
 from airlog.sources.tables import read_table
 
 
@@ -19,3 +20,17 @@ def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Per document, which document of equal text stays."""
     return exact_dedup.exact_duplicates(read_table(spark, root, "documents"))
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, its e-mail and IP addresses, card and phone numbers, and other personal data found."""
+    found = pii.personal_data(read_table(spark, root, "documents"))
+    base = ("email", "ip", "card", "phone")
+
+    def of(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    return found.select(
+        "doc_id", *[F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in base],
+        F.sha2(pii.describe(of(*base)), 256).alias("base_sha256"),
+        pii.describe(F.col("spans")).alias("spans"))
