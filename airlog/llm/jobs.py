@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlog.llm import decontamination, exact_dedup
+from airlog.llm import byte_pairs, decontamination, exact_dedup
 from airlog.llm import personal_data as pii
 from airlog.sources.tables import read_table
 
@@ -34,3 +34,11 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", *[F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in base],
         F.sha2(pii.describe(of(*base)), 256).alias("base_sha256"),
         pii.describe(F.col("spans")).alias("spans"))
+
+
+def token_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, digests of its byte-pair token ids and of the text decoded from them."""
+    ids = read_table(spark, root, "documents").select("doc_id", byte_pairs.encode("text").alias("ids"))
+    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                      F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                      F.sha2(byte_pairs.decode("ids"), 256).alias("decoded_sha256"))
