@@ -10,7 +10,6 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -131,11 +130,6 @@ class BytePairs:
         return [data[a:b].decode("utf-8", "replace") for a, b in zip(ends[:-1], ends[1:])]
 
 
-@lru_cache(maxsize=2)
-def _tokenizer(definition: str) -> BytePairs:
-    return BytePairs(definition)
-
-
 def _definition(path: str | None) -> str:
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
         return file.read()
@@ -165,7 +159,7 @@ def encode(text: str | Column, tokenizer_file: str | None = None) -> Column:
 
     @F.arrow_udf("array<int>")
     def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = _tokenizer(definition)
+        tokenizer = BytePairs(definition)
         for texts in batches:
             parts = []
             for block in _blocks(texts):
@@ -182,7 +176,7 @@ def decode(ids: str | Column, tokenizer_file: str | None = None) -> Column:
 
     @F.arrow_udf("string")
     def text_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = _tokenizer(definition)
+        tokenizer = BytePairs(definition)
         for lists in batches:
             sizes = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
             flat = lists.flatten().fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64)

@@ -54,7 +54,7 @@ def _with_decisions(docs: DataFrame, id_column: str, text_column: str) -> DataFr
     survivors = (runs.where(F.col("hot") & (F.col("place") == 1)).groupBy("sha")
                  .agg(F.max("run_keep").alias("all_keep"), F.sum("run_size").alias("all_size"))
                  .withColumnRenamed("sha", "hot_sha"))
-    joined = runs.join(F.broadcast(survivors), F.col("sha").eqNullSafe(F.col("hot_sha")), "left")
+    joined = runs.join(F.broadcast(survivors), F.col("hot") & F.col("sha").eqNullSafe(F.col("hot_sha")), "left")
     keep = F.coalesce("all_keep", "run_keep")
     return joined.select(
         "row", "id", keep.alias("keep"), F.coalesce("all_size", "run_size").alias("size"), "sha",
