@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlog.llm import byte_pairs, decontamination, exact_dedup
+from airlog.llm import near_duplicates as near_dups
 from airlog.llm import personal_data as pii
 from airlog.sources.tables import read_table
 
@@ -42,3 +43,8 @@ def token_ids(spark: SparkSession, root: str) -> DataFrame:
     return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                       F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                       F.sha2(byte_pairs.decode("ids"), 256).alias("decoded_sha256"))
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, the group of texts that share at least 85 % of their three-word shingles with each other."""
+    return near_dups.near_duplicates(read_table(spark, root, "documents"), words=3, percent=85)
