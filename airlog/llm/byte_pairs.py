@@ -18,7 +18,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Characters of text whose words are merged together; bounds the memory of a task.
-BLOCK_CHARS = 8_000_000
+BLOCK_CHARS = 2_000_000
+#: Token ids that are decoded together.
+BLOCK_TOKENS = 1_000_000
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 NO_RANK = np.iinfo(np.int64).max
 
@@ -178,8 +180,14 @@ def decode(ids: str | Column, tokenizer_file: str | None = None) -> Column:
     def text_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = BytePairs(definition)
         for lists in batches:
-            sizes = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
-            flat = lists.flatten().fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64)
-            yield pa.array(tokenizer.decode(flat, np.concatenate([[0], np.cumsum(sizes)])), pa.string())
+            sizes = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+            ends = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+            # Rows whose ids begin in the same stretch of tokens are decoded together.
+            cuts = np.flatnonzero(np.diff(ends[:-1] // BLOCK_TOKENS)) + 1
+            parts = []
+            for a, b in zip([0, *cuts], [*cuts, len(lists)]):
+                flat = lists.slice(a, b - a).flatten().fill_null(-1).to_numpy(zero_copy_only=False)
+                parts.append(pa.array(tokenizer.decode(flat, ends[a:b + 1] - ends[a]), pa.string()))
+            yield pa.concat_arrays(parts)
 
     return text_of(ids)
