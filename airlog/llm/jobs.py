@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from airlog.llm import byte_pairs, decontamination, exact_dedup
 from airlog.llm import near_duplicates as near_dups
 from airlog.llm import personal_data as pii
+from airlog.llm import web_archives
 from airlog.sources.tables import read_table
 
 
@@ -48,3 +49,11 @@ def token_ids(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Per document, the group of texts that share at least 85 % of their three-word shingles with each other."""
     return near_dups.near_duplicates(read_table(spark, root, "documents"), words=3, percent=85)
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Write the pages as web archives and read them back: per page, its payload's size and digest, and where it is stored."""
+    files = web_archives.write_archives(read_table(spark, root, "pages"))
+    records = web_archives.read_archives(files, with_data=False).where("last")
+    return records.select(F.col("record").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                          F.col("refers_to").cast("long").alias("refers_to"))
