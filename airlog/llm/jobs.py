@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlog.llm import byte_pairs, decontamination, exact_dedup
+from airlog.llm import byte_pairs, decontamination, exact_dedup, packing
 from airlog.llm import near_duplicates as near_dups
 from airlog.llm import personal_data as pii
 from airlog.llm import web_archives
@@ -57,3 +57,9 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     records = web_archives.read_archives(files, with_data=False).where("last")
     return records.select(F.col("record").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
                           F.col("refers_to").cast("long").alias("refers_to"))
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """The documents' token ids, packed into training sequences of 2048 tokens."""
+    ids = read_table(spark, root, "documents").select("doc_id", byte_pairs.encode("text").alias("ids"))
+    return packing.pack_tokens(ids)
