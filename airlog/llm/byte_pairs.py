@@ -132,12 +132,12 @@ class BytePairs:
         return [data[a:b].decode("utf-8", "replace") for a, b in zip(ends[:-1], ends[1:])]
 
 
-def _definition(path: str | None) -> str:
+def definition_of(path: str | None) -> str:
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
         return file.read()
 
 
-def _blocks(texts: pa.Array) -> Iterator[list[str]]:
+def blocks(texts: pa.Array) -> Iterator[list[str]]:
     """The texts in blocks of bounded length; a longer text is a block of its own."""
     block, size = [], 0
     for text in texts:
@@ -157,14 +157,14 @@ def encode(text: str | Column, tokenizer_file: str | None = None) -> Column:
     driver; it defaults to ``byte_bpe_50k.json`` in ``$TOKENIZER_DIR``.  Strings of
     special tokens in a text become those tokens.
     """
-    definition = _definition(tokenizer_file)
+    definition = definition_of(tokenizer_file)
 
     @F.arrow_udf("array<int>")
     def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = BytePairs(definition)
         for texts in batches:
             parts = []
-            for block in _blocks(texts):
+            for block in blocks(texts):
                 ids, offsets = tokenizer.encode(block)
                 parts.append(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32())))
             yield pa.concat_arrays(parts)
@@ -174,7 +174,7 @@ def encode(text: str | Column, tokenizer_file: str | None = None) -> Column:
 
 def decode(ids: str | Column, tokenizer_file: str | None = None) -> Column:
     """The text of an array of token ids; special tokens are written out, a NULL array gives an empty text."""
-    definition = _definition(tokenizer_file)
+    definition = definition_of(tokenizer_file)
 
     @F.arrow_udf("string")
     def text_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

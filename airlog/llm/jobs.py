@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from airlog.llm import byte_pairs, decontamination, exact_dedup, packing
 from airlog.llm import near_duplicates as near_dups
 from airlog.llm import personal_data as pii
-from airlog.llm import web_archives
+from airlog.llm import token_counts, web_archives
 from airlog.sources.tables import read_table
 
 
@@ -63,3 +63,8 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """The documents' token ids, packed into training sequences of 2048 tokens."""
     ids = read_table(spark, root, "documents").select("doc_id", byte_pairs.encode("text").alias("ids"))
     return packing.pack_tokens(ids)
+
+
+def piece_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, its number of words and of word pieces by greedy longest match."""
+    return read_table(spark, root, "documents").select("doc_id", token_counts.count_pieces("text").alias("n")).select("doc_id", "n.*")
