@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlog.llm import byte_pairs, decontamination, exact_dedup, packing
+from airlog.llm import byte_pairs, decontamination, exact_dedup, licences, packing
 from airlog.llm import near_duplicates as near_dups
 from airlog.llm import personal_data as pii
 from airlog.llm import token_counts, web_archives
@@ -68,3 +68,10 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 def piece_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per document, its number of words and of word pieces by greedy longest match."""
     return read_table(spark, root, "documents").select("doc_id", token_counts.count_pieces("text").alias("n")).select("doc_id", "n.*")
+
+
+def licence_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, the licence notices among its lines and their families."""
+    docs = read_table(spark, root, "documents")
+    found = docs.select("doc_id", licences.licences("text", licences.train_on(docs)).alias("notices"))
+    return found.select("doc_id", F.array_sort(F.array_distinct("notices.family")).alias("families"), "notices")
