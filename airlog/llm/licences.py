@@ -174,11 +174,13 @@ def train(ordinary: list[bytes], rounds: int = 80) -> LicenceModel:
     slots = _slots(hashes)
     norm = np.sqrt(np.maximum(np.bincount(owner, minlength=len(target)), 1))[:, None]
     model = LicenceModel(np.zeros((FEATURES, target.shape[1])), np.zeros(target.shape[1]), 0.5, pairs)
+    speed = np.zeros_like(model.weights)
     for _ in range(rounds):
         error = (model.probabilities(hashes, owner, len(target)) - target) * weight
         pull = (error / norm)[owner]
         gradient = np.stack([np.bincount(slots, weights=column, minlength=FEATURES) for column in pull.T], axis=1)
-        model.weights -= 30 * gradient + 1e-4 * model.weights
+        speed = 0.9 * speed - 20 * gradient
+        model.weights += speed
         model.bias -= 3 * error.sum(axis=0)
     if held_out:
         hashes, owner, _ = line_features(held_out)
