@@ -1,4 +1,4 @@
-"""Training sequences of fixed length, packed from the token ids of whole documents.
+"""Training sequences of fixed length, packed from the tokens of whole documents.
 
 Documents are packed in blocks by best fit decreasing: the longest comes first, and
 each goes to the open sequence with the least room that still holds it.  A segment
@@ -15,11 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airlog.llm.byte_pairs import gather
+from airlog.llm.byte_pairs import BytePairs, blocks, definition_of, gather
 
 SEQUENCE_TOKENS = 2048
-#: Tokens that are packed together; bounds the memory of a task.
-BLOCK_TOKENS = 4_000_000
 
 SEQUENCES = ("ids binary, positions binary, cumulative_lengths array<int>, "
              "doc_ids array<bigint>, doc_starts array<bigint>")
@@ -97,7 +95,7 @@ def pack_block(doc_ids: pa.Array, tokens: np.ndarray, offsets: np.ndarray, lengt
     within = np.arange(len(flat)) - np.repeat(ends[:-1], sizes)
     cell = np.repeat(sequence * length + before, sizes) + within
     ids = np.full((len(first), length), padding, dtype="<i4")
-    positions = np.zeros((len(first), length), dtype="<i4")
+    positions = np.zeros((len(first), length), dtype="<u2")
     ids.ravel()[cell], positions.ravel()[cell] = flat, within
 
     bounds = pa.array(np.append(first, len(sequence)), pa.int32())
@@ -110,34 +108,30 @@ def pack_block(doc_ids: pa.Array, tokens: np.ndarray, offsets: np.ndarray, lengt
     ], names=["ids", "positions", "cumulative_lengths", "doc_ids", "doc_starts"])
 
 
-def pack_tokens(docs: DataFrame, id_column: str = "doc_id", ids_column: str = "ids",
-                length: int = SEQUENCE_TOKENS, padding: int = 0) -> DataFrame:
-    """Pack the token ids of ``docs`` (an array of integers) into sequences of ``length`` tokens.
+def pack_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = SEQUENCE_TOKENS,
+               padding: int = 0, tokenizer_file: str | None = None) -> DataFrame:
+    """Encode the texts of ``docs`` and pack their tokens into sequences of ``length`` tokens.
 
-    Each row is one row of the id matrix.  ``ids`` and ``positions`` hold ``length``
-    little-endian 32-bit integers; positions start at 0 in every segment, and
-    ``padding`` fills the rest.  ``cumulative_lengths`` has the segment bounds after a 0.
-    ``doc_ids`` and ``doc_starts`` tell where each segment comes from, so the documents
-    can be put together again.  Only documents longer than a sequence are cut.  NULL and
-    empty arrays add no segment; documents with a NULL or repeated id are packed too.
+    Each row is one row of the id matrix.  ``ids`` holds ``length`` little-endian 32-bit
+    integers and ``positions`` as many 16-bit ones, which start at 0 in every segment;
+    ``padding`` fills the rest of the ids.  ``cumulative_lengths`` has the segment bounds
+    after a 0.  ``doc_ids`` and ``doc_starts`` tell where each segment comes from, so the
+    documents can be put together again.  Only documents longer than a sequence are cut.
+    NULL and empty texts add no segment; documents with a NULL or repeated id are packed
+    too.  ``tokenizer_file`` is as for ``byte_pairs.encode``.
     """
+    definition = definition_of(tokenizer_file)
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+        tokenizer = BytePairs(definition)
         for batch in batches:
-            for at in range(0, len(batch), 64):
-                held.append(batch.slice(at, 64))
-                size += len(held[-1].column("ids").flatten())
-                if size >= BLOCK_TOKENS:
-                    yield close(held)
-                    held, size = [], 0
-        if size:
-            yield close(held)
-
-    def close(held: list[pa.RecordBatch]) -> pa.RecordBatch:
-        rows = pa.Table.from_batches(held).combine_chunks()
-        lists = rows["ids"].combine_chunks()
-        offsets = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy(), dtype=np.int64)])
-        return pack_block(rows["id"].combine_chunks(), lists.flatten().to_numpy(), offsets, length, padding)
-
-    rows = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(ids_column).cast("array<int>").alias("ids"))
-    return rows.where(F.size("ids") > 0).mapInArrow(pack, SEQUENCES)
+            done = 0
+            for texts in blocks(batch.column("text")):
+                doc_ids = batch.column("id").slice(done, len(texts))
+                done += len(texts)
+                tokens, offsets = tokenizer.encode(texts)
+                if len(tokens):
+                    yield pack_block(doc_ids, tokens, offsets, length, padding)
+
+    rows = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text"))
+    return rows.mapInArrow(pack, SEQUENCES)

@@ -3,9 +3,11 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import SparkSession
 
 from airlog.llm import packing
+from airlog.llm.byte_pairs import BytePairs, definition_of
 
 LENGTH = 16
 
@@ -30,22 +32,35 @@ def test_best_fit_equals_a_search_over_all_sequences():
         assert sorted(np.bincount(placed, weights=sizes).astype(int)) == _brute_best_fit(sizes, LENGTH)
 
 
-def test_documents_can_be_put_together_again(spark: SparkSession):
-    rng = random.Random(5)
-    docs = {i: [rng.randint(1, 999) for _ in range(rng.choice([0, 1, 5, 16, 17, 50]))] for i in range(200)}
-    rows = spark.createDataFrame([(i, ids, "other") for i, ids in docs.items()] + [(900, None, None)],
-                                 "doc_id bigint, ids array<int>, positions string")
+def _documents(rows: list, length: int) -> dict[int, list[int]]:
+    """The token ids of every document, put together from its segments."""
     found: dict[int, dict[int, list[int]]] = {}
-    for row in packing.pack_tokens(rows, length=LENGTH, padding=-1).collect():
-        ids, positions = np.frombuffer(row.ids, "<i4"), np.frombuffer(row.positions, "<i4")
-        bounds = row.cumulative_lengths
-        assert len(ids) == LENGTH and bounds[0] == 0 and (ids[bounds[-1]:] == -1).all()
-        for doc, start, a, b in zip(row.doc_ids, row.doc_starts, bounds, bounds[1:]):
+    for row in rows:
+        ids, positions = np.frombuffer(row["ids"], "<i4"), np.frombuffer(row["positions"], "<u2")
+        bounds = row["cumulative_lengths"]
+        assert len(ids) == len(positions) == length and bounds[0] == 0 and (ids[bounds[-1]:] == -1).all()
+        for doc, start, a, b in zip(row["doc_ids"], row["doc_starts"], bounds, bounds[1:]):
             assert positions[a:b].tolist() == list(range(b - a))
             found.setdefault(doc, {})[start] = ids[a:b].tolist()
-    joined = {doc: [t for start in sorted(parts) for t in parts[start]] for doc, parts in found.items()}
-    assert joined == {i: ids for i, ids in docs.items() if ids}
+    return {doc: [t for start in sorted(parts) for t in parts[start]] for doc, parts in found.items()}
+
+
+def test_token_lists_can_be_put_together_again():
+    rng = random.Random(5)
+    docs = [[rng.randint(1, 999) for _ in range(rng.choice([0, 1, 5, 16, 17, 50]))] for _ in range(200)]
+    offsets = np.cumsum([0, *map(len, docs)])
+    packed = packing.pack_block(pa.array(range(200), pa.int64()), np.array(sum(docs, [])), offsets, LENGTH, -1)
+    assert _documents(packed.to_pylist(), LENGTH) == {i: ids for i, ids in enumerate(docs) if ids}
+
+
+def test_texts_can_be_decoded_again(spark: SparkSession):
+    texts = ["One text.", "", None, "långa ord " * 700, "x", "x"]
+    rows = spark.createDataFrame([(i, t, "other") for i, t in enumerate(texts)], "doc_id int, text string, ids string")
+    found = _documents(packing.pack_texts(rows, length=64, padding=-1).collect(), 64)
+    tokenizer = BytePairs(definition_of(None))
+    decoded = {doc: tokenizer.decode(np.array(ids), np.array([0, len(ids)]))[0] for doc, ids in found.items()}
+    assert decoded == {i: t for i, t in enumerate(texts) if t}
 
 
 def test_an_empty_table_gives_no_sequence(spark: SparkSession):
-    assert packing.pack_tokens(spark.createDataFrame([], "doc_id bigint, ids array<int>")).count() == 0
+    assert packing.pack_texts(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
