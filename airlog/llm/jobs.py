@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from airlog.llm import byte_pairs, decontamination, exact_dedup, licences, packing
 from airlog.llm import near_duplicates as near_dups
 from airlog.llm import personal_data as pii
-from airlog.llm import token_counts, web_archives
+from airlog.llm import perplexity, token_counts, web_archives
 from airlog.sources.tables import read_table
 
 
@@ -60,9 +60,8 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
-    """The documents' token ids, packed into training sequences of 2048 tokens."""
-    ids = read_table(spark, root, "documents").select("doc_id", byte_pairs.encode("text").alias("ids"))
-    return packing.pack_tokens(ids)
+    """The documents' tokens, packed into training sequences of 2048 tokens."""
+    return packing.pack_texts(read_table(spark, root, "documents"))
 
 
 def piece_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -75,3 +74,14 @@ def licence_notices(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents")
     found = docs.select("doc_id", licences.licences("text", licences.train_on(docs)).alias("notices"))
     return found.select("doc_id", F.array_sort(F.array_distinct("notices.family")).alias("families"), "notices")
+
+
+def trusted_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Ids of the documents that people found good and not toxic."""
+    return read_table(spark, root, "labels").where("quality = 1 AND toxic = 0").select("doc_id")
+
+
+def text_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, its perplexity under a model of trusted text, and whether it is within its language's limit."""
+    found = perplexity.quality(read_table(spark, root, "documents"), trusted_documents(spark, root))
+    return found.select("doc_id", "lang", "perplexity", "limit", "good")

@@ -82,6 +82,8 @@ PARTS = 30
 FALSE_ALARMS = 0.01
 #: Least share of a line's word pairs that its family's notices must have.
 MIN_SIMILARITY = 0.6
+#: Least number of such pairs.
+MIN_PAIRS = 3
 PUNCTUATION = bytes.maketrans(b"\t\r\"'(),.:;/-", b" " * 12)
 
 FOUND = "array<struct<line:int,family:string,probability:float,similarity:float>>"
@@ -131,9 +133,9 @@ class LicenceModel:
         found = []
         for line in np.flatnonzero(chance > self.limit):
             own = pairs[np.searchsorted(pair_owner, line):np.searchsorted(pair_owner, line, side="right")]
-            similarity = np.isin(own, self.notice_pairs[best[line]]).mean() if len(own) else 0.0
-            if similarity >= MIN_SIMILARITY:
-                found.append((int(line), FAMILIES[best[line]], float(chance[line]), float(similarity)))
+            shared = np.isin(own, self.notice_pairs[best[line]]).sum()
+            if shared >= max(MIN_PAIRS, MIN_SIMILARITY * len(own)):
+                found.append((int(line), FAMILIES[best[line]], float(chance[line]), float(shared / len(own))))
         return found
 
 
