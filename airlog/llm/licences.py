@@ -192,9 +192,11 @@ def train(ordinary: list[bytes], rounds: int = 80) -> LicenceModel:
 
 
 def train_on(docs: DataFrame, text_column: str = "text", documents: int = ORDINARY_DOCUMENTS) -> LicenceModel:
-    """A model whose ordinary lines come from ``documents`` documents, drawn by a hash of their text."""
+    """A model whose ordinary lines come from about ``documents`` different texts, drawn by their hash."""
     text = F.coalesce(F.col(text_column), F.lit(""))
-    drawn = docs.select(text.alias("text"), F.xxhash64(text).alias("draw")).orderBy("draw").limit(documents)
+    share = documents / max(documents, docs.count())
+    drawn = (docs.select(text.alias("text"), F.xxhash64(text).alias("draw")).where(F.pmod("draw", F.lit(1 << 30)) < int(share * (1 << 30)))
+             .groupBy("draw").agg(F.first("text").alias("text")).orderBy("draw"))
     return train([line for row in drawn.collect() for line in row.text.encode().split(b"\n")])
 
 
