@@ -5,7 +5,7 @@ member stands for it.  The signatures of these representatives are sorted in sev
 orders, the trees of the forest; each order starts at another signature value.  In
 every order, a text is compared with the neighbours that share its longest prefix: in
 a crowded region that prefix is deep, in a sparse one it is short.  Each region also
-has a hub, the member that most others resemble, with which all its members are
+has hubs, the members that most others resemble, with which all its members are
 compared.  Candidates are confirmed on their full sets, and links are followed to
 connected components.
 """
@@ -13,6 +13,7 @@ connected components.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airlog.llm.components import connected_components
+from airlog.llm.joins import broadcast_if_short
 from airlog.llm.storage import stored
 
 SIGNATURE_VALUES = 64
@@ -29,10 +31,10 @@ VALUE_BYTES = 4
 MISS = 1e-4
 #: Neighbours that follow a text in each sorted order and are compared with it.
 NEIGHBOURS = 2
+#: Members of a region that all others in it are compared with.
+HUBS = 2
 #: Signature values by which an order sorts.
 ORDER_VALUES = 24
-#: Largest number of ids to broadcast; more are joined by a shuffle.
-MAX_BROADCAST_IDS = 2_000_000
 #: Shingles whose signatures are computed together; bounds the memory of a task.
 BLOCK_SHINGLES = 1_000_000
 
@@ -139,10 +141,14 @@ def _candidates(classes: DataFrame, percent: int) -> DataFrame:
     members = stored(members.join(crowded, "region"), "regions")
 
     likeness = members.groupBy("member").agg(F.sum("members").alias("likeness"))
-    hubs = (members.join(likeness, "member").groupBy("region")
-            .agg(F.max(F.struct("likeness", "member"))["member"].alias("hub")))
-    spokes = members.join(hubs, "region").where("member != hub").select(
-        F.greatest("member", "hub").alias("node"), F.least("member", "hub").alias("parent"))
+    # Of equally likely hubs the smallest id comes first, as copies tend to come after their original.
+    others = members.join(likeness, "member").select("region", "member", F.struct(-F.col("likeness"), "member").alias("rank"))
+    spokes = []
+    for _ in range(HUBS):
+        hubs = others.groupBy("region").agg(F.min("rank")["member"].alias("hub"))
+        others = others.join(hubs, "region").where("member != hub")
+        spokes.append(others.select(F.greatest("member", "hub").alias("node"), F.least("member", "hub").alias("parent")))
+        others = others.drop("hub")
 
     start = F.col("tree") * width
     order = F.left(F.concat(F.substring("signature", start + 1, F.lit(SIGNATURE_VALUES * VALUE_BYTES)), F.col("signature")),
@@ -150,12 +156,7 @@ def _candidates(classes: DataFrame, percent: int) -> DataFrame:
     neighbours = (members.join(classes.select("member", "signature"), "member").select("region", order.alias("order"), "member")
                   .repartitionByRange("region", "order", "member").sortWithinPartitions("region", "order", "member")
                   .select("region", "member").mapInArrow(_adjacent, "node bigint, parent bigint"))
-    return spokes.unionByName(neighbours).where("node != parent").distinct()
-
-
-def _only_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """Semi or anti join of ``docs`` (column ``id``) with a table of ids, broadcast if it is short."""
-    return docs.join(F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids, "id", how)
+    return reduce(DataFrame.unionByName, spokes, neighbours).where("node != parent").distinct()
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", *,
@@ -175,7 +176,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     pairs = stored(_candidates(classes, percent), "candidates")
 
     compared = pairs.select(F.col("node").alias("id")).union(pairs.select("parent")).distinct()
-    sets = stored(_only_ids(rows, compared, "left_semi").select("id", _shingles(F.col("text"), words).alias("shingles")), "shingles")
+    sets = stored(rows.join(broadcast_if_short(compared), "id", "left_semi").select("id", _shingles(F.col("text"), words).alias("shingles")), "shingles")
     both = (pairs.join(sets.select(F.col("id").alias("node"), F.col("shingles").alias("a")), "node")
             .join(sets.select(F.col("id").alias("parent"), F.col("shingles").alias("b")), "parent"))
     common = F.size(F.array_intersect("a", "b"))
@@ -195,4 +196,4 @@ def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column
     dropped = stored(near_duplicates(docs, id_column, text_column, words=words, percent=percent).where("NOT kept")
                      .select(F.col(id_column).alias("id")).distinct(), "dropped")
     rows = docs.select(F.struct("*").alias("row"), F.col(id_column).cast("bigint").alias("id"))
-    return _only_ids(rows, dropped, "left_anti").select("row.*")
+    return rows.join(broadcast_if_short(dropped), "id", "left_anti").select("row.*")
