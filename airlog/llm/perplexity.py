@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airlog.llm.joins import broadcast_if_short
 from airlog.llm.storage import stored
 
 ORDER = 4
@@ -90,7 +91,7 @@ def train(trusted: DataFrame, lang_column: str = "lang", text_column: str = "tex
                             .groupBy("lang", "gram").agg(F.sum("seen").alias("seen")), "grams")}
     # Lower orders count the different units that precede a gram, not how often it occurs.
     for length in range(ORDER - 1, 0, -1):
-        counts[length] = counts[length + 1].groupBy("lang", _last(length).alias("gram")).agg(F.count(F.lit(1)).alias("seen"))
+        counts[length] = stored(counts[length + 1].groupBy("lang", _last(length).alias("gram")).agg(F.count(F.lit(1)).alias("seen")), "grams")
 
     lower = counts[1].groupBy("lang").agg((1 / (F.count(F.lit(1)) + 1)).alias("lower")).withColumn("rest", F.lit(0).cast("bigint"))
     parts = []
@@ -190,7 +191,7 @@ def quality(docs: DataFrame, trusted_ids: DataFrame, id_column: str = "doc_id",
     without text have no perplexity and are good, as are those of a language without
     trusted text.  Rows that repeat id, language and text give one row.
     """
-    trusted_ids = trusted_ids.select(F.col(id_column).alias("id")).distinct()
+    trusted_ids = broadcast_if_short(trusted_ids.select(F.col(id_column).alias("id")).distinct())
     trusted = docs.join(trusted_ids, F.col(id_column) == F.col("id"), "left_semi")
     scores = stored(score(docs, train(trusted, lang_column, text_column), id_column, lang_column, text_column), "scores")
     known = scores.where("units > 0").join(trusted_ids, "id", "left_semi")
@@ -208,4 +209,4 @@ def drop_low_quality(docs: DataFrame, trusted_ids: DataFrame, id_column: str = "
     bad = quality(docs, trusted_ids, id_column, lang_column, text_column).where("NOT good").select(
         F.col(id_column).alias("bad_id"), F.col("text_hash").alias("bad_hash"), F.col("lang").alias("bad_lang"))
     rows = docs.select(F.struct("*").alias("row"), F.col(id_column).alias("id"), F.xxhash64(text_column).alias("hash"), F.coalesce(F.col(lang_column), F.lit("")).alias("lang"))
-    return rows.join(bad, F.col("id").eqNullSafe(F.col("bad_id")) & (F.col("hash") == F.col("bad_hash")) & (F.col("lang") == F.col("bad_lang")), "left_anti").select("row.*")
+    return rows.join(broadcast_if_short(bad), F.col("id").eqNullSafe(F.col("bad_id")) & (F.col("hash") == F.col("bad_hash")) & (F.col("lang") == F.col("bad_lang")), "left_anti").select("row.*")
