@@ -14,6 +14,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airlog.llm.joins import broadcast_if_short
+from airlog.llm.storage import stored
+
 WINDOW_WORDS = 13
 #: A text is contaminated when at least one word in this many lies in a benchmark window.
 WORDS_PER_HIT = 20
@@ -118,8 +121,8 @@ def _with_overlap(docs: DataFrame, found: DataFrame, id_column: str, text_column
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The rows of ``docs`` that are not contaminated, all columns unchanged."""
-    bad = benchmark_overlap(docs, benchmark, id_column, text_column).where("contaminated")
-    return _with_overlap(docs, bad, id_column, text_column, "left_anti").select("row.*")
+    bad = stored(benchmark_overlap(docs, benchmark, id_column, text_column).where("contaminated").select(id_column, "text_hash"), "contaminated")
+    return _with_overlap(docs, broadcast_if_short(bad), id_column, text_column, "left_anti").select("row.*")
 
 
 def cut_benchmark_spans(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
