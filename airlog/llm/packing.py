@@ -8,17 +8,24 @@ one block at a time.
 
 from __future__ import annotations
 
+import base64
+import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airlog.llm.byte_pairs import BytePairs, blocks, definition_of, gather
+from airlog.llm.byte_pairs import WORDS, blocks, gather
 
 SEQUENCE_TOKENS = 2048
 
+#: The tokenizer can't take longer runs of white space at once; they are encoded in parts.
+LONG_BLANK = re.compile(r"\s{5000}")
+
 SEQUENCES = ("ids binary, positions binary, cumulative_lengths array<int>, "
              "doc_ids array<bigint>, doc_starts array<bigint>")
 
@@ -108,6 +115,22 @@ def pack_block(doc_ids: pa.Array, tokens: np.ndarray, offsets: np.ndarray, lengt
     ], names=["ids", "positions", "cumulative_lengths", "doc_ids", "doc_starts"])
 
 
+def tokenizer_of(ranks: bytes) -> tiktoken.Encoding:
+    """A byte-pair tokenizer from the content of a rank file; it has no special tokens."""
+    table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+    return tiktoken.Encoding("ranks", pat_str=WORDS, mergeable_ranks=table, special_tokens={})
+
+
+def encode_text(tokenizer: tiktoken.Encoding, text: str) -> list[int]:
+    cuts = [0, *(found.end() for found in LONG_BLANK.finditer(text)), len(text)]
+    return [token for a, b in zip(cuts, cuts[1:]) for token in tokenizer.encode_ordinary(text[a:b])]
+
+
+def rank_file(path: str | None) -> bytes:
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+        return file.read()
+
+
 def pack_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = SEQUENCE_TOKENS,
                padding: int = 0, tokenizer_file: str | None = None) -> DataFrame:
     """Encode the texts of ``docs`` and pack their tokens into sequences of ``length`` tokens.
@@ -118,20 +141,22 @@ def pack_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
     after a 0.  ``doc_ids`` and ``doc_starts`` tell where each segment comes from, so the
     documents can be put together again.  Only documents longer than a sequence are cut.
     NULL and empty texts add no segment; documents with a NULL or repeated id are packed
-    too.  ``tokenizer_file`` is as for ``byte_pairs.encode``.
+    too.  ``tokenizer_file`` has the tokens and their ranks; it is read once by the driver
+    and defaults to ``byte_bpe_50k.tiktoken`` in ``$TOKENIZER_DIR``.
     """
-    definition = definition_of(tokenizer_file)
+    ranks = rank_file(tokenizer_file)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = BytePairs(definition)
+        tokenizer = tokenizer_of(ranks)
         for batch in batches:
             done = 0
             for texts in blocks(batch.column("text")):
                 doc_ids = batch.column("id").slice(done, len(texts))
                 done += len(texts)
-                tokens, offsets = tokenizer.encode(texts)
-                if len(tokens):
-                    yield pack_block(doc_ids, tokens, offsets, length, padding)
+                encoded = [np.array(encode_text(tokenizer, text), dtype=np.int64) for text in texts]
+                offsets = np.cumsum([0, *map(len, encoded)])
+                if offsets[-1]:
+                    yield pack_block(doc_ids, np.concatenate(encoded), offsets, length, padding)
 
     rows = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text"))
     return rows.mapInArrow(pack, SEQUENCES)

@@ -7,7 +7,6 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 
 from airlog.llm import packing
-from airlog.llm.byte_pairs import BytePairs, definition_of
 
 LENGTH = 16
 
@@ -54,11 +53,11 @@ def test_token_lists_can_be_put_together_again():
 
 
 def test_texts_can_be_decoded_again(spark: SparkSession):
-    texts = ["One text.", "", None, "långa ord " * 700, "x", "x"]
+    texts = ["One text.", "", None, "långa ord " * 700, "x", "x", "a" + " " * 200_000 + "b", "<|endoftext|>"]
     rows = spark.createDataFrame([(i, t, "other") for i, t in enumerate(texts)], "doc_id int, text string, ids string")
     found = _documents(packing.pack_texts(rows, length=64, padding=-1).collect(), 64)
-    tokenizer = BytePairs(definition_of(None))
-    decoded = {doc: tokenizer.decode(np.array(ids), np.array([0, len(ids)]))[0] for doc, ids in found.items()}
+    tokenizer = packing.tokenizer_of(packing.rank_file(None))
+    decoded = {doc: tokenizer.decode(ids) for doc, ids in found.items()}
     assert decoded == {i: t for i, t in enumerate(texts) if t}
 
 
