@@ -18,32 +18,6 @@ from airlog.config import BROADCAST_MAX_ROWS
 from airlog.functions.text import strip
 
 
-_ROW_COUNTS: dict[tuple, object] = {}
-
-
-def row_count(df: DataFrame) -> int:
-    """Row count of ``df``, remembered per plan and input file list for this session.
-
-    A lookup is derived the same way in many jobs; counting it once per session keeps
-    the size check to one small job.  New or removed input files give a new entry.
-    """
-    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), tuple(sorted(df.inputFiles())))
-    if key not in _ROW_COUNTS:
-        _ROW_COUNTS[key] = df.count()
-    return _ROW_COUNTS[key]
-
-
-def table_rows(table: DataFrame) -> int:
-    """Row count of a stored table, remembered per input file list for this session.
-
-    Cheaper to key than :func:`row_count`: only the table's file list is needed.
-    """
-    key = ("table", table.sparkSession.sparkContext.applicationId, tuple(sorted(table.inputFiles())))
-    if key not in _ROW_COUNTS:
-        _ROW_COUNTS[key] = table.count()
-    return _ROW_COUNTS[key]
-
-
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, *,
                       bound_by: DataFrame | None = None, rows: int | None = None) -> DataFrame:
     """Mark ``df`` for broadcast if it has at most ``max_rows`` rows, else return it as is.
@@ -52,7 +26,7 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, *,
     from it), and ``rows`` a bound already known; either avoids counting ``df`` itself.
     """
     if rows is None:
-        rows = table_rows(bound_by) if bound_by is not None else row_count(df)
+        rows = (df if bound_by is None else bound_by).count()
     return F.broadcast(df) if rows <= max_rows else df
 
 
@@ -83,7 +57,7 @@ def first_per_key(
         .select(key_name, *[F.col("_first")[n].alias(n) for n in value_names])
     )
     # The reduced lookup has at most as many rows as its source table.
-    fits = table_rows(lookup) <= BROADCAST_MAX_ROWS
+    fits = lookup.count() <= BROADCAST_MAX_ROWS
     out = F.broadcast(first) if fits else first
     out.broadcastable = fits
     return out
@@ -118,16 +92,11 @@ def is_in_small_set(
 
     A short literal list lets the filter reach the Parquet scan as a pushed predicate.
     """
-    distinct = values.select(column).distinct()
-    key = ("values", values.sparkSession.sparkContext.applicationId, distinct.semanticHash(),
-           tuple(sorted(distinct.inputFiles())))
-    if key not in _ROW_COUNTS:
-        head = distinct.limit(max_values + 1).collect()
-        _ROW_COUNTS[key] = None if len(head) > max_values else sorted(r[0] for r in head)
-    return _ROW_COUNTS[key]
+    head = values.select(column).distinct().limit(max_values + 1).collect()
+    return None if len(head) > max_values else sorted(r[0] for r in head if r[0] is not None)
 
 
-def hot_keys(facts: DataFrame, key: str, *, share: float = 0.01, max_keys: int = 1_000) -> list:
+def hot_keys(facts: DataFrame, key: str, *, share: float = 0.01) -> list:
     """Keys holding more than ``share`` of the rows (at most ``1 / share`` can).
 
     The count is a partial aggregation on one column, so it costs a narrow scan and
@@ -137,8 +106,7 @@ def hot_keys(facts: DataFrame, key: str, *, share: float = 0.01, max_keys: int =
     if total == 0:
         return []
     heavy = facts.groupBy(key).count().where(F.col("count") > total * share)
-    rows = heavy.limit(max_keys).collect()
-    return [r[0] for r in rows if r[0] is not None]
+    return [r[0] for r in heavy.collect() if r[0] is not None]
 
 
 def salted_inner_join(
@@ -150,23 +118,26 @@ def salted_inner_join(
     salts: int = 64,
     share: float = 0.01,
     how: str = "inner",
+    also: Sequence[tuple[str, str]] = (),
 ) -> DataFrame:
     """Equi-join (inner or left) with a dimension too big to broadcast, safe against hot keys.
 
     Lines of a hot key are spread over ``salts`` sub-keys by a hash of the whole
     line, and only the dimension rows of hot keys are repeated once per sub-key, so
-    no task receives all lines of one key.  Other keys join as usual.  The output
-    is the same as ``facts.join(dim, facts[fact_key] == dim[dim_key], how)``.
+    no task receives all lines of one key.  Other keys join as usual.  ``also`` names
+    further pairs of equal columns.  The output is the same as that of a plain join.
     """
     hot = hot_keys(facts, fact_key, share=share)
-    if not hot:
-        return facts.join(dim, facts[fact_key] == dim[dim_key], how)
-    is_hot = F.col(fact_key).isin(hot)
+    # NULL keys match nothing, but a left join keeps their lines, so they are spread too.
+    is_hot = F.col(fact_key).isNull() | F.col(fact_key).isin(hot)
     salt = F.when(is_hot, F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]), F.lit(salts))).otherwise(F.lit(0))
     f = facts.withColumn("_salt", salt.cast("int"))
     d = dim.withColumn(
         "_salt",
         F.explode(F.when(F.col(dim_key).isin(hot), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))),
     )
-    joined = f.join(d, (f[fact_key] == d[dim_key]) & (f["_salt"] == d["_salt"]), how)
+    cond = (f[fact_key] == d[dim_key]) & (f["_salt"] == d["_salt"])
+    for fact_column, dim_column in also:
+        cond &= f[fact_column] == d[dim_column]
+    joined = f.join(d, cond, how)
     return joined.drop(f["_salt"]).drop(d["_salt"])

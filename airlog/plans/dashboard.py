@@ -102,12 +102,9 @@ def owner_rollup(report: DataFrame) -> DataFrame:
         stations["Owner"], F.col("stations").cast("bigint"), "aired", "minutes", "trp")
 
 
-def pivot_values(summary: DataFrame, column: str, max_values: int = 1_000) -> list[str]:
-    """The distinct values of a pivot column (metadata-sized), sorted."""
-    vals = summary.select(column).distinct().limit(max_values + 1).collect()
-    if len(vals) > max_values:
-        raise ValueError(f"{column} has more than {max_values} values; pivot a filtered report")
-    return sorted(r[0] for r in vals)
+def pivot_values(summary: DataFrame, column: str) -> list[str]:
+    """The distinct values of a pivot column, sorted; each becomes a block of columns."""
+    return sorted(r[0] for r in summary.select(column).distinct().collect())
 
 
 def wide_pivot(summary: DataFrame, column: str, values: Sequence[str] | None = None) -> DataFrame:

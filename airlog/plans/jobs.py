@@ -23,12 +23,14 @@ from airlog.config import (
 from airlog.functions.text import air_seconds, parse_air_date
 from airlog.operators.conform import usable_files
 from airlog.operators.daypart import load_rules
+from airlog.operators.joins import bounded_broadcast
 from airlog.plans import audits as A
 from airlog.plans import dashboard as D
 from airlog.plans import files as FL
 from airlog.plans import storage as S
 from airlog.plans.weekly import WeeklyJob, outside_blackout, tracked_codes, within_days
 from airlog.session import new_work_dir
+from airlog.sinks.files import read_report_csv
 from airlog.sources.tables import AiringTables
 
 WEEK = DEFAULT_WEEK
@@ -61,8 +63,8 @@ def enriched_airings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def weekly_station_report(spark: SparkSession, root: str) -> DataFrame:
-    """The 43-column station report of the week, covering every listed station."""
-    return _job(spark, root).report()
+    """The weekly job: write the station report of the week as one CSV file, and read it back."""
+    return read_report_csv(spark, S.run_weekly_job(AiringTables(spark, root), WEEK, new_work_dir(spark, "weekly_report")))
 
 
 def station_coverage(spark: SparkSession, root: str) -> DataFrame:
@@ -162,11 +164,12 @@ def feed_archive(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feed_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Lines of usable files that fail a parse check, stored in their own table."""
+    """Store the valid lines of usable files and those that fail a parse check in a table each; the latter are returned."""
     t = AiringTables(spark, root)
     flags = usable_files(t.feed_files).select("file_id")
     lines = t.airing_feed.join(flags, "file_id", "left_semi")
-    _, bad = A.split_quarantine(lines)
+    valid, bad = A.split_quarantine(lines)
+    valid.write.parquet(new_work_dir(spark, "valid_lines"))
     return S.store_quarantine(bad, new_work_dir(spark, "quarantine"))
 
 
@@ -303,15 +306,19 @@ def stage_row_counts(spark: SparkSession, root: str) -> DataFrame:
     t = job.t
     flags = usable_files(t.feed_files).withColumn("_usable", F.lit(True))
     codes = tracked_codes(t.products)
-    lines = t.airing_feed.join(F.broadcast(flags), "file_id", "left")
+    lines = t.airing_feed.join(bounded_broadcast(flags), "file_id", "left")
 
     def field(conf: str, raw: str):
         return F.when(F.col(f"has_{conf}"), F.col(raw)).otherwise(F.lit(""))
 
     usable = F.coalesce(F.col("_usable"), F.lit(False))
-    if codes is None:
-        raise ValueError("too many tracked products to count stages in one pass")
-    tracked = usable & field("Product", "product").isin(codes)
+    if codes is not None:
+        is_code = field("Product", "product").isin(codes)
+    else:
+        listed = t.products.where("tracked").select(F.col("product").alias("_tracked")).distinct()
+        lines = lines.join(listed, field("Product", "product") == F.col("_tracked"), "left")
+        is_code = F.col("_tracked").isNotNull()
+    tracked = usable & is_code
     window = tracked & F.coalesce(within_days(parse_air_date(field("AirDate", "air_date")), WEEK.start, WEEK.end),
                                   F.lit(False))
     weekly = window & outside_blackout(air_seconds(field("AirTime", "air_time")))

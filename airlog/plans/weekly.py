@@ -38,9 +38,7 @@ from airlog.operators.joins import (
     first_per_key,
     is_in_small_set,
     left_lookup,
-    row_count,
     salted_inner_join,
-    table_rows,
 )
 
 
@@ -56,6 +54,12 @@ def tracked_codes(products: DataFrame) -> list[str] | None:
     return is_in_small_set(products.where(F.col("tracked")), "product")
 
 
+def only_tracked(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Conformed lines whose product is tracked, however many products there are."""
+    tracked = products.where("tracked").select(F.col("product").alias("_tracked")).distinct()
+    return lines.join(tracked, lines["Product"] == tracked["_tracked"], "left_semi")
+
+
 def unified_feed(
     lines: DataFrame,
     files: DataFrame,
@@ -76,7 +80,7 @@ def unified_feed(
     file is usable.
     """
     flags = usable_files(files, min_bytes)
-    n = row_count(flags)
+    n = flags.count()
     if n == 0:
         raise NoUsableFeedError("no feed file is larger than %d bytes with a readable header" % min_bytes)
     flags = F.broadcast(flags) if n <= BROADCAST_MAX_ROWS else flags
@@ -90,9 +94,7 @@ def unified_feed(
         # lines whose file has no Product column (their Product is '').
         pre = lines if "" in codes else lines.where(F.col("product").isin(codes))
         return conform_lines(pre, flags, keep=list(keep)).where(F.col("Product").isin(codes))
-    tracked = products.where(F.col("tracked")).select(F.col("product").alias("_tracked")).distinct()
-    conformed = conform_lines(lines, flags, keep=list(keep))
-    return conformed.join(tracked, conformed["Product"] == tracked["_tracked"], "left_semi")
+    return only_tracked(conform_lines(lines, flags, keep=list(keep)), products)
 
 
 def within_days(d: Column, start, end) -> Column:
@@ -323,24 +325,26 @@ def station_report(
         lines = enriched.withColumn("Translation", F.lit(""))
     lines = lines.drop("Market")
     # The plain master is bounded by its table; an expanded one is counted.
-    rows = table_rows(station_master) if master_rows is None else row_count(master)
+    rows = (station_master if master_rows is None else master).count()
     fits = rows <= max_broadcast_rows
     small = F.broadcast(master) if fits else master
     # Join on the station (and extra keys); the master side's Station is kept.
     renamed = lines.withColumnRenamed("Station", "_line_station")
     for k in extra_keys:
         renamed = renamed.withColumnRenamed(k, f"_line_{k}")
-    if fits or extra_keys:
+    if fits:
         cond = small["Station"] == renamed["_line_station"]
         for k in extra_keys:
             cond = cond & (small[k] == renamed[f"_line_{k}"])
         matched = renamed.join(small, cond, "inner")
     else:
         # A master too big to broadcast: shuffle join with busy stations split.
-        matched = salted_inner_join(renamed, master, "_line_station", "Station")
+        matched = salted_inner_join(renamed, master, "_line_station", "Station", also=[(f"_line_{k}", k) for k in extra_keys])
     report = matched.select(*[F.col(k) for k in extra_keys], *_report_line_columns(matched))
     silent = master.join(active_stations, ["Station", *extra_keys], "left_anti")
     placeholders = silent.select(*[F.col(k) for k in extra_keys], *_placeholder_columns())
+    if products is None:
+        placeholders = placeholders.withColumn("Translation", F.lit(""))
     return report.unionByName(placeholders)
 
 

@@ -17,11 +17,10 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-_OPEN: dict[tuple, "AiringTables"] = {}
-
-
 class AiringTables:
-    """Lazily opened tables of one dataset root.
+    """Lazily opened tables of one dataset root, for one run of a job.
+
+    A new object lists the files anew, so it sees deliveries and lookups that changed.
 
     ``feed_files`` lists the vendor's feed files (with their header lines),
     ``airing_feed`` holds one row per data line of those files, ``local_files`` the
@@ -32,13 +31,6 @@ class AiringTables:
         self.spark = spark
         self.root = root
 
-    def __new__(cls, spark: SparkSession, root: str):
-        # One handle per session and root, so table schemas are read once per session.
-        key = (spark.sparkContext.applicationId, root)
-        if key not in _OPEN:
-            _OPEN[key] = super().__new__(cls)
-        return _OPEN[key]
-
     def _t(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
 

@@ -107,7 +107,7 @@ def test_report_plan_has_no_python_or_cross_product(spark, root):
 
     buf = io.StringIO()
     with contextlib.redirect_stdout(buf):
-        jobs.weekly_station_report(spark, root).explain("formatted")
+        WeeklyJob(AiringTables(spark, root), DEFAULT_WEEK).report().explain("formatted")
     plan = buf.getvalue()
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan
