@@ -97,7 +97,7 @@ def train(trusted: DataFrame, lang_column: str = "lang", text_column: str = "tex
     parts = []
     for length in range(1, ORDER + 1):
         off = F.when(F.col("seen") == 1, F.col("d1")).when(F.col("seen") == 2, F.col("d2")).otherwise(F.col("d3"))
-        grams = (counts[length].join(_discounts(counts[length]), "lang")
+        grams = (counts[length].join(broadcast_if_short(_discounts(counts[length])), "lang")
                  .select("lang", "gram", "seen", off.alias("off"), F.shiftrightunsigned("gram", UNIT_BITS).alias("context"),
                          _last(length - 1).alias("rest")))
         contexts = grams.groupBy("lang", "context").agg(F.sum("seen").alias("total"), (F.sum("off") / F.sum("seen")).alias("weight"))
@@ -195,12 +195,12 @@ def quality(docs: DataFrame, trusted_ids: DataFrame, id_column: str = "doc_id",
     trusted = docs.join(trusted_ids, F.col(id_column) == F.col("id"), "left_semi")
     scores = stored(score(docs, train(trusted, lang_column, text_column), id_column, lang_column, text_column), "scores")
     known = scores.where("units > 0").join(trusted_ids, "id", "left_semi")
-    means = known.groupBy("lang").agg((F.sum("log_p") / F.sum("units")).alias("mean"))
+    means = broadcast_if_short(known.groupBy("lang").agg((F.sum("log_p") / F.sum("units")).alias("mean")))
     perplexity = F.exp(-(F.col("log_p") + PRIOR_CHARS * F.col("mean")) / (F.col("units") + PRIOR_CHARS))
     limits = known.join(means, "lang").groupBy("lang").agg(
         F.first("mean").alias("mean"), (MARGIN * F.percentile_approx(perplexity, QUANTILE, 10_000)).alias("limit"))
     own = F.when(F.col("units") > 0, perplexity)
-    return scores.join(limits, "lang", "left").select(
+    return scores.join(broadcast_if_short(limits), "lang", "left").select(
         F.col("id").alias(id_column), "lang", "text_hash", own.alias("perplexity"), "limit", F.coalesce(own <= F.col("limit"), F.lit(True)).alias("good"))
 
 
