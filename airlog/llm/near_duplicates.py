@@ -7,7 +7,8 @@ every order, a text is compared with the neighbours that share its longest prefi
 a crowded region that prefix is deep, in a sparse one it is short.  Each region also
 has hubs, the members that most others resemble, with which all its members are
 compared.  Candidates are confirmed on their full sets, and links are followed to
-connected components.
+connected components.  Where a region still holds several components, all its members
+of different components are then compared, so that no link within a region is lost.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ MISS = 1e-4
 NEIGHBOURS = 2
 #: Members of a region that all others in it are compared with.
 HUBS = 2
+#: Shingles of a region's members that one task compares with as many others.
+CELL_SHINGLES = 2_000_000
 #: Signature values by which an order sorts.
 ORDER_VALUES = 24
 #: Shingles whose signatures are computed together; bounds the memory of a task.
@@ -131,15 +134,19 @@ def _adjacent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         region, member = region[-NEIGHBOURS:], member[-NEIGHBOURS:]
 
 
-def _candidates(classes: DataFrame, percent: int) -> DataFrame:
-    """Pairs of representatives worth comparing (``node > parent``), at most a few per text and tree."""
+def _regions(classes: DataFrame, percent: int) -> DataFrame:
+    """The ``region`` of every representative in each ``tree``, with its number of ``members``, where it has company."""
     width = _depth(percent) * VALUE_BYTES
     trees = F.sequence(F.lit(0), F.lit(SIGNATURE_VALUES * VALUE_BYTES // width - 1))
     members = classes.select("member", F.posexplode(F.transform(
         trees, lambda t: F.xxhash64(t, F.substring("signature", t * width + 1, F.lit(width))))).alias("tree", "region"))
     crowded = members.groupBy("region").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    members = stored(members.join(crowded, "region"), "regions")
+    return stored(members.join(crowded, "region"), "regions")
 
+
+def _candidates(classes: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Pairs of representatives compared first (``node > parent``), at most a few per text and tree."""
+    width = _depth(percent) * VALUE_BYTES
     likeness = members.groupBy("member").agg(F.sum("members").alias("likeness"))
     # Of equally likely hubs the smallest id comes first, as copies tend to come after their original.
     others = members.join(likeness, "member").select("region", "member", F.struct(-F.col("likeness"), "member").alias("rank"))
@@ -159,6 +166,78 @@ def _candidates(classes: DataFrame, percent: int) -> DataFrame:
     return reduce(DataFrame.unionByName, spokes, neighbours).where("node != parent").distinct()
 
 
+def _joining_links(cell: pa.Table, percent: int) -> list[tuple[int, int]]:
+    """Links between the components of a cell's members, as many as it takes to join those that belong together."""
+    cell = cell.combine_chunks()
+    member, component, main = (cell.column(c).to_numpy() for c in ("member", "component", "main"))
+    sets = cell.column("shingles").chunk(0)
+    sizes, ends = np.diff(sets.offsets.to_numpy()), np.cumsum(np.diff(sets.offsets.to_numpy()))
+    flat = sets.flatten().to_numpy()
+    targets = cell.column("target").to_numpy()
+    owner = np.repeat(np.arange(len(member)), sizes)
+    held = targets[owner]
+    order = np.argsort(flat[held], kind="stable")
+    keys, owners = flat[held][order], owner[held][order]
+
+    joined: dict[int, int] = {}
+
+    def root(c: int) -> int:
+        while c in joined:
+            c = joined[c]
+        return c
+
+    links = []
+    for query in np.flatnonzero(cell.column("query").to_numpy()):
+        # Members that have joined the main component are compared by those that have not.
+        if root(int(component[query])) == root(int(main[query])):
+            continue
+        own = flat[ends[query] - sizes[query]:ends[query]]
+        first = np.searchsorted(keys, own)
+        hits = np.searchsorted(keys, own, side="right") - first
+        at = np.arange(hits.sum()) + np.repeat(first - np.cumsum(hits) + hits, hits)
+        common = np.bincount(owners[at], minlength=len(member))
+        alike = np.flatnonzero((common * 100 >= percent * (sizes[query] + sizes - common)) & (component != component[query]))
+        for other in alike:
+            a, b = root(int(component[query])), root(int(component[other]))
+            if a != b:
+                joined[max(a, b)] = min(a, b)
+                links.append((int(max(member[query], member[other])), int(min(member[query], member[other]))))
+    return links
+
+
+def _remaining_links(classes: DataFrame, members: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between different ``groups`` within a region, from comparing all its members.
+
+    Every member outside the region's largest group is compared with all members.  Both
+    sides are dealt into parts of bounded size, and each pair of parts is one cell.
+    """
+    grouped = (members.where(F.col("members") > NEIGHBOURS + 1).select("region", "member")
+               .join(classes.select("member", "n_shingles"), "member")
+               .join(groups.select(F.col("node").alias("member"), "parent"), "member", "left")
+               .select("region", "member", "n_shingles", F.coalesce("parent", "member").alias("component")))
+    sizes = grouped.groupBy("region", "component").agg(F.count(F.lit(1)).alias("size"), F.sum("n_shingles").alias("volume"))
+    largest = F.max(F.struct("size", "component", "volume"))
+    still_open = (sizes.groupBy("region").agg(largest.alias("largest"), F.sum("volume").alias("volume"), F.count(F.lit(1)).alias("groups"))
+                  .where("groups > 1").select(
+                      "region", F.col("largest.component").alias("main"), F.ceil(F.col("volume") / CELL_SHINGLES).alias("rows"),
+                      F.ceil((F.col("volume") - F.col("largest.volume")) / CELL_SHINGLES).alias("columns")))
+    stray = F.col("component") != F.col("main")
+    row, column = F.pmod(F.xxhash64("member"), F.col("rows")), F.pmod(F.xxhash64("member", F.lit(1)), F.col("columns"))
+    as_target = F.transform(F.sequence(F.lit(0).cast("bigint"), F.col("columns") - 1), lambda c: F.struct(row.alias("row"), c.alias("column")))
+    as_query = F.transform(F.sequence(F.lit(0).cast("bigint"), F.col("rows") - 1), lambda r: F.struct(r.alias("row"), column.alias("column")))
+    cells = (grouped.join(still_open, "region")
+             .withColumn("cell", F.explode(F.when(stray, F.array_union(as_target, as_query)).otherwise(as_target)))
+             .select("region", "cell", "member", "component", "main", (F.col("cell.row") == row).alias("target"),
+                     (stray & (F.col("cell.column") == column)).alias("query")))
+
+    def compare(cell: pa.Table) -> pa.Table:
+        links = _joining_links(cell, percent)
+        return pa.table({"node": pa.array([a for a, _ in links], pa.int64()), "parent": pa.array([b for _, b in links], pa.int64())})
+
+    return (cells.join(sets.withColumnRenamed("id", "member"), "member").groupBy("region", "cell")
+            .applyInArrow(compare, "node bigint, parent bigint").distinct())
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", *,
                     words: int = 5, percent: int = 80) -> DataFrame:
     """Groups of texts that are linked by similarity, directly or through others.
@@ -172,8 +251,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     rows = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text"))
     marks = stored(rows.select("id", _sketch(F.col("text"), words).alias("s")).select("id", "s.*"), "signatures")
     classes = stored(marks.where("n_shingles > 0 AND id IS NOT NULL").groupBy("set_digest").agg(
-        F.min("id").alias("member"), F.first("signature").alias("signature")), "classes")
-    pairs = stored(_candidates(classes, percent), "candidates")
+        F.min("id").alias("member"), F.first("signature").alias("signature"), F.first("n_shingles").alias("n_shingles")), "classes")
+    members = _regions(classes, percent)
+    pairs = stored(_candidates(classes, members, percent), "candidates")
 
     compared = pairs.select(F.col("node").alias("id")).union(pairs.select("parent")).distinct()
     sets = stored(rows.join(broadcast_if_short(compared), "id", "left_semi").select("id", _shingles(F.col("text"), words).alias("shingles")), "shingles")
@@ -183,6 +263,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     links = both.where(common * 100 >= percent * (F.size("a") + F.size("b") - common)).select("node", "parent").distinct()
 
     groups = connected_components(stored(links, "links"))
+    groups = connected_components(groups.unionByName(stored(_remaining_links(classes, members, groups, sets, percent), "links")))
     of_class = (classes.join(groups, F.col("member") == F.col("node"), "left")
                 .select("set_digest", F.coalesce("parent", "member").alias("smallest")))
     component = F.coalesce("smallest", "id")

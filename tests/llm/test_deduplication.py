@@ -3,6 +3,7 @@
 import hashlib
 import random
 
+import pytest
 from pyspark.sql import Row, SparkSession
 
 from airlog.llm import exact_dedup, near_duplicates
@@ -70,6 +71,22 @@ def test_near_duplicates_equal_a_comparison_of_all_pairs(spark: SparkSession):
     assert {r.doc_id for r in kept} == set(expected.values()) and isinstance(kept[0], Row) and kept[0].member == "clash"
 
 
+@pytest.mark.parametrize("cell_shingles", [near_duplicates.CELL_SHINGLES, 20_000])
+def test_near_duplicates_among_texts_of_one_template(spark: SparkSession, monkeypatch, cell_shingles: int):
+    """Made-up form letters, which all share most of their text, so that regions are crowded with different texts."""
+    monkeypatch.setattr(near_duplicates, "CELL_SHINGLES", cell_shingles)
+    rng = random.Random(5)
+    letter = [f"w{i}" for i in range(200)]
+    rows = []
+    for i in range(500):
+        words = list(letter)
+        for field in range(10):
+            words[10 + 20 * field] = f"value{field}x{rng.randrange(20)}"
+        rows.append((i, " ".join(words)))
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id int, text string"), words=3, percent=80)
+    assert {r.doc_id: r.component_id for r in found.collect()} == _components(rows, 3, 80)
+
+
 def test_near_duplicates_of_odd_tables(spark: SparkSession):
     empty = spark.createDataFrame([], "doc_id int, text string")
     assert near_duplicates.drop_near_duplicates(empty).count() == 0
