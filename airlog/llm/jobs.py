@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from airlog.llm import byte_pairs, decontamination, exact_dedup, licences, packing
 from airlog.llm import near_duplicates as near_dups
 from airlog.llm import personal_data as pii
-from airlog.llm import perplexity, token_counts, web_archives
+from airlog.llm import perplexity, repeated_lines, token_counts, web_archives
 from airlog.sources.tables import read_table
 
 
@@ -85,3 +85,10 @@ def text_quality(spark: SparkSession, root: str) -> DataFrame:
     """Per document, its perplexity under a model of trusted text, and whether it is within its language's limit."""
     found = perplexity.quality(read_table(spark, root, "documents"), trusted_documents(spark, root))
     return found.select("doc_id", "lang", "perplexity", "limit", "good")
+
+
+def shared_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, how many of its lines many documents share, and a digest of the text without them."""
+    docs = read_table(spark, root, "documents")
+    left = docs.select("doc_id", repeated_lines.without_shared_lines(docs).alias("left"))
+    return left.select("doc_id", "left.n_lines", "left.n_dropped", F.sha2("left.text", 256).alias("kept_sha256"))
