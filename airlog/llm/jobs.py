@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlog.llm import byte_pairs, decontamination, exact_dedup, licences, packing
+from airlog.llm import byte_pairs, decontamination, exact_dedup, licences, manifest, packing
 from airlog.llm import near_duplicates as near_dups
 from airlog.llm import personal_data as pii
-from airlog.llm import perplexity, repeated_lines, token_counts, web_archives
+from airlog.llm import perplexity, repeated_lines, token_alignment, token_counts, web_archives
 from airlog.sources.tables import read_table
 
 
@@ -92,3 +92,26 @@ def shared_lines(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents")
     left = docs.select("doc_id", repeated_lines.without_shared_lines(docs).alias("left"))
     return left.select("doc_id", "left.n_lines", "left.n_dropped", F.sha2("left.text", 256).alias("kept_sha256"))
+
+
+def row_proofs(spark: SparkSession, root: str) -> DataFrame:
+    """Build a hash tree over the documents and check the rows of a damaged copy against it.
+
+    In the copy, about every seventh document, chosen by a checksum of its id, states one
+    character too many; only such rows fail the check.
+    """
+    docs = read_table(spark, root, "documents")
+    damaged = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    received = F.when(damaged, F.col("n_chars") + 1).otherwise(F.col("n_chars"))
+    rows = docs.select("doc_id", "lang", manifest.row_digest("doc_id", "source", "lang", "n_chars", "text").alias("leaf"),
+                       manifest.row_digest("doc_id", "source", "lang", received, "text").alias("received"))
+    proven = manifest.manifest(rows, "leaf", tree="lang", order="doc_id")
+    return proven.select("row.doc_id", "row.leaf", "subroot", "root", manifest.siblings_digest("proof").alias("proof_sha256"),
+                         manifest.folded_root("row.received", "proof").alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, how its byte-level tokens match its pieces, with a digest of the groups in which they do."""
+    docs = read_table(spark, root, "documents")
+    found = token_alignment.align_tokens(docs, groups=lambda groups: F.sha2(groups, 256))
+    return found.withColumnRenamed("groups", "groups_sha256").withColumn("doc_id", F.col("doc_id").cast("long"))
