@@ -285,6 +285,36 @@ def station_week_trend(span_weekly: DataFrame) -> DataFrame:
     )
 
 
+def report_week_summary(reports: DataFrame) -> DataFrame:
+    """Per ``report_week``: listed and silent stations, aired spots and rating points.
+
+    Rows are first combined to spots and then to stations, so a busy station is counted
+    on the map side.  A station is silent in a week in which it has placeholder rows only.
+    """
+    spots = reports.groupBy("report_week", *SPOT_KEY).agg(F.sum("TRP").alias("trp"))
+    stations = spots.groupBy("report_week", "Station").agg(F.count_if(F.col("Product").isNotNull()).alias("aired"), F.sum("trp").alias("trp"))
+    return stations.groupBy("report_week").agg(
+        F.count("*").alias("listed"), F.count_if(F.col("aired") == 0).alias("silent"), F.sum("aired").alias("aired"), F.sum("trp").alias("trp"))
+
+
+def buy_delivery(unified: DataFrame) -> DataFrame:
+    """Per buy and audience demo, estimated against actual rating points, and lines aired with another creative than bought.
+
+    Only lines with both ratings count towards the points; ``delivery`` is NULL where
+    nothing was estimated.
+    """
+    bought, aired = F.col("BuyCommercial"), F.col("AirISCI")
+    lines = unified.select("Estimate", "demo", parse_number("EstRatings").alias("est"), parse_number("ActRatings").alias("act"),
+                           ((bought != "") & (aired != "") & (bought != aired)).alias("other"))
+    rated = F.col("est").isNotNull() & F.col("act").isNotNull()
+    sums = lines.groupBy("Estimate", "demo").agg(
+        F.count("*").alias("lines"), F.count_if(rated).alias("rated"),
+        *[F.coalesce(F.sum(F.when(rated, F.col(c))), F.lit(0.0)).alias(f"{c}_trp") for c in ("est", "act")],
+        F.count_if("other").alias("other_creative"))
+    return sums.select("Estimate", "demo", "lines", "rated", "est_trp", "act_trp",
+                       F.when(F.col("est_trp") != 0, F.col("act_trp") / F.col("est_trp")).alias("delivery"), "other_creative")
+
+
 def daypart_mix(spot_rows: DataFrame) -> DataFrame:
     """Share of each station's spots per daypart; shares of a station sum to 1."""
     per = spot_rows.groupBy("Station", "daypart").agg(F.count("*").alias("spots"))

@@ -40,6 +40,16 @@ def slice_report(
     return report.where(cond)
 
 
+def filter_options(report: DataFrame) -> DataFrame:
+    """The values that each slicer offers, with the report rows behind each: ``filter`` (a column), ``value`` and ``rows``.
+
+    All slicers are counted in one pass over the report; NULL is no option.
+    """
+    columns = list(DASHBOARD_FILTERS.values())
+    values = report.select(*columns).unpivot([], columns, "filter", "value").where("value IS NOT NULL")
+    return values.groupBy("filter", "value").agg(F.count("*").alias("rows"))
+
+
 def spots(report: DataFrame) -> DataFrame:
     """One row per aired spot (station, date, raw time text, product) across its demos."""
     return (

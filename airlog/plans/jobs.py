@@ -28,12 +28,15 @@ from airlog.plans import audits as A
 from airlog.plans import dashboard as D
 from airlog.plans import files as FL
 from airlog.plans import storage as S
-from airlog.plans.weekly import WeeklyJob, outside_blackout, tracked_codes, within_days
+from airlog.plans.onboarding import onboard_stations
+from airlog.plans.rule_coverage import rule_gaps, rule_usage
+from airlog.plans.weekly import WeeklyJob, outside_blackout, tracked_codes, with_time_zone, within_days
 from airlog.session import new_work_dir
 from airlog.sinks.files import read_report_csv
-from airlog.sources.tables import AiringTables
+from airlog.sources.tables import AiringTables, read_table
 
 WEEK = DEFAULT_WEEK
+SPAN = ReportWeek(BACKFILL_FIRST_MONDAY, BACKFILL_LAST_MONDAY + dt.timedelta(days=6))
 
 
 def _job(spark: SparkSession, root: str, week: ReportWeek = WEEK, **kw) -> WeeklyJob:
@@ -106,6 +109,11 @@ def filtered_extract(spark: SparkSession, root: str) -> DataFrame:
     return S.csv_round_trip(rows, new_work_dir(spark, "extract") + ".csv")
 
 
+def filter_options(spark: SparkSession, root: str) -> DataFrame:
+    """The values that each dashboard slicer offers, with the week's report rows behind each."""
+    return D.filter_options(_job(spark, root).report())
+
+
 def filtered_show_summary(spark: SparkSession, root: str) -> DataFrame:
     """Show summary of household-demo prime-time rows only."""
     rows = D.slice_report(_job(spark, root).report(), {"demo": ["HH"], "daypart": ["Prime"]})
@@ -158,6 +166,16 @@ def report_backfill(spark: SparkSession, root: str) -> DataFrame:
     return S.report_backfill(AiringTables(spark, root), BACKFILL_FIRST_MONDAY, BACKFILL_LAST_MONDAY)
 
 
+def weekly_report_files(spark: SparkSession, root: str) -> DataFrame:
+    """Write the station report of every week to its own file, named after its dates, and list the files."""
+    return S.write_week_files(report_backfill(spark, root), new_work_dir(spark, "week_files"))
+
+
+def report_week_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per week, listed and silent stations, aired spots and rating points."""
+    return A.report_week_summary(report_backfill(spark, root))
+
+
 def feed_archive(spark: SparkSession, root: str) -> DataFrame:
     """The conformed feed stored partitioned by parsed air date, read back."""
     return S.archive_feed(_job(spark, root).unified(), new_work_dir(spark, "feed_archive"))
@@ -248,6 +266,23 @@ def daypart_rule_audit(spark: SparkSession, root: str) -> DataFrame:
     return A.daypart_rule_audit(load_rules(AiringTables(spark, root).daypart_rules))
 
 
+def daypart_rule_usage(spark: SparkSession, root: str) -> DataFrame:
+    """How many airings of the backfill's span each daypart rule fits, and how many it labels."""
+    job = _job(spark, root, SPAN)
+    airings = with_time_zone(job.in_window(), job.t.markets, trimmed=True)
+    return rule_usage(airings, load_rules(job.t.daypart_rules), air_seconds("AirTime"))
+
+
+def daypart_rule_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Per network, time zone and weekday, the seconds of the day that no usable rule covers."""
+    return rule_gaps(load_rules(AiringTables(spark, root).daypart_rules))
+
+
+def station_onboarding(spark: SparkSession, root: str) -> DataFrame:
+    """Add the requested stations to the lists, rerun the week, and show what each request brings."""
+    return onboard_stations(AiringTables(spark, root), read_table(spark, root, "new_stations"), WEEK, new_work_dir(spark, "onboarding"))
+
+
 def extend_daypart_rules(spark: SparkSession, root: str) -> DataFrame:
     """Add an after-midnight band for both networks, four zones and seven days."""
     return A.extend_rules(
@@ -363,8 +398,7 @@ def late_line_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def station_week_trend(spark: SparkSession, root: str) -> DataFrame:
-    span = ReportWeek(BACKFILL_FIRST_MONDAY, BACKFILL_LAST_MONDAY + dt.timedelta(days=6))
-    return A.station_week_trend(_job(spark, root, span).weekly())
+    return A.station_week_trend(_job(spark, root, SPAN).weekly())
 
 
 def time_zone_daypart_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -395,6 +429,11 @@ def airing_volume_anomalies(spark: SparkSession, root: str) -> DataFrame:
     return A.airing_volume_anomalies(_job(spark, root).unified(), BACKFILL_FIRST_MONDAY, BACKFILL_LAST_MONDAY)
 
 
+def buy_delivery(spark: SparkSession, root: str) -> DataFrame:
+    """Per buy and audience demo, what was bought against what aired."""
+    return A.buy_delivery(_job(spark, root).unified())
+
+
 def market_rank_labels(spark: SparkSession, root: str) -> DataFrame:
     return A.market_rank_labels(_job(spark, root).in_window())
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlog.config import FEED_COLUMNS, REPORT_COLUMNS, REPORT_SCHEMA, ReportWeek
@@ -24,6 +24,7 @@ from airlog.sinks.files import (
     read_partitioned,
     read_published,
     read_report_csv,
+    write_csv_files,
     write_partitions,
     write_report_csv,
 )
@@ -77,8 +78,32 @@ def csv_round_trip(report: DataFrame, path: str) -> DataFrame:
     return read_report_csv(report.sparkSession, path)
 
 
+WEEK_FILE_GLOB = "station_report_*.csv"
+
+
+def week_file_name(monday: Column) -> Column:
+    """The name of a week's report file, from its first and last day: ``station_report_02.23-01.csv``."""
+    return F.concat(F.lit("station_report_"), F.date_format(monday, "MM.dd"), F.lit("-"), F.date_format(F.date_add(monday, 6), "dd"), F.lit(".csv"))
+
+
+def write_week_files(reports: DataFrame, folder: str) -> DataFrame:
+    """Write the report of every ``report_week`` to a CSV file of its own, and list what the files hold.
+
+    Files of an earlier run over the same weeks are replaced.  The list is made from the
+    files as read back: rows, distinct stations (NULL is one) and rating points.
+    """
+    spark = reports.sparkSession
+    weeks = [row.report_week for row in reports.select("report_week").distinct().collect()]
+    names = spark.createDataFrame([(week,) for week in weeks], "report_week date").withColumn("file_name", week_file_name(F.col("report_week")))
+    write_csv_files(reports.select(*REPORT_COLUMNS, week_file_name(F.col("report_week")).alias("file_name")), folder, "file_name")
+    rows = read_report_csv(spark, f"{folder}/{WEEK_FILE_GLOB}").select("Station", "TRP", F.col("_metadata.file_name").alias("file_name"))
+    stations = rows.groupBy("file_name", "Station").agg(F.count("*").alias("rows"), F.sum("TRP").alias("trp"))
+    files = stations.groupBy("file_name").agg(F.sum("rows").alias("rows"), F.count("*").alias("stations"), F.sum("trp").alias("trp"))
+    return files.join(F.broadcast(names), "file_name").select("file_name", "report_week", "rows", "stations", "trp")
+
+
 def publish_report(spark: SparkSession, csv_path: str, dataset_path: str) -> DataFrame:
-    """Publish a report CSV as the current JSON dataset, replacing the previous one."""
+    """Publish a report CSV as the current JSON dataset; the previous one stays readable until the new one is complete."""
     publish_json(read_report_csv(spark, csv_path), dataset_path)
     return read_published(spark, dataset_path)
 

@@ -182,8 +182,17 @@ def zone_lookup(markets: DataFrame, *, trimmed: bool) -> DataFrame:
                          trim_values=trimmed, value_names=["TimeZone"], key_name="_tz_key")
 
 
+def with_time_zone(airings: DataFrame, markets: DataFrame, *, trimmed: bool) -> DataFrame:
+    """Add ``TimeZone`` by market code; it is ``''`` everywhere if the markets have no time zones."""
+    if "time_zone" not in markets.columns:
+        return airings.withColumn("TimeZone", F.lit(""))
+    return left_lookup(airings, zone_lookup(markets, trimmed=trimmed), "MarketCode", key_name="_tz_key")
+
+
 def week_part_lookup(week_parts: DataFrame) -> DataFrame:
-    """Weekday -> week part and weekday flag (as text), first line wins."""
+    """Weekday -> week part and weekday flag (as text), first line wins; a column that the table lacks is NULL."""
+    for column in {"weekbreak", "day_num"} - set(week_parts.columns):
+        week_parts = week_parts.withColumn(column, F.lit(None).cast("string"))
     return first_per_key(week_parts, "day", ["weekbreak", "day_num"],
                          value_names=["Weekbreak", "DayNum"], key_name="_wp_key")
 
@@ -204,7 +213,7 @@ def all_airings(
     """Every airing of the window, overnight included, with owner, raw zone, daypart and labels."""
     df = _numbers(in_window(unified, week))
     df = left_lookup(df, owner_lookup(group_owners), "Station", key_name="_go_key")
-    df = left_lookup(df, zone_lookup(markets, trimmed=False), "MarketCode", key_name="_tz_key")
+    df = with_time_zone(df, markets, trimmed=False)
     df = apply_daypart(df, rules_by_key(load_rules(daypart_rules), daypart_rules))
     r = rank_integer("MktRank").cast("string")
     market = F.coalesce(F.col("Market"), F.lit(""))
@@ -233,7 +242,7 @@ def enriched_airings(
 ) -> DataFrame:
     """Weekly airings with trimmed zone, owner group, week part, daypart and labels."""
     df = _numbers(weekly)
-    df = left_lookup(df, zone_lookup(markets, trimmed=True), "MarketCode", key_name="_tz_key")
+    df = with_time_zone(df, markets, trimmed=True)
     df = left_lookup(df, owner_lookup(group_owners), "Station", key_name="_go_key")
     df = left_lookup(df, week_part_lookup(week_parts), "AirDay", key_name="_wp_key")
     df = apply_daypart(df, rules_by_key(load_rules(daypart_rules), daypart_rules), keep_rule=keep_rule)
@@ -318,6 +327,8 @@ def station_report(
     carried through and must be columns of ``enriched``, ``active_stations`` and
     ``master_rows`` (the master expanded over those keys).
     """
+    if products is not None and "translation" not in products.columns:
+        products = None
     master = _master(station_master) if master_rows is None else master_rows
     if products is not None:
         lines = left_lookup(enriched, product_name_lookup(products), "Product", key_name="_pn_key")

@@ -31,6 +31,12 @@ class AiringTables:
         self.spark = spark
         self.root = root
 
+    def replaced(self, **tables: DataFrame) -> AiringTables:
+        """The same dataset with some tables replaced by others, given by name."""
+        other = AiringTables(self.spark, self.root)
+        other.__dict__.update({name: table for name, table in self.__dict__.items() if name in TABLE_NAMES} | tables)
+        return other
+
     def _t(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
 
