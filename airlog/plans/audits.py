@@ -315,6 +315,38 @@ def buy_delivery(unified: DataFrame) -> DataFrame:
                        F.when(F.col("est_trp") != 0, F.col("act_trp") / F.col("est_trp")).alias("delivery"), "other_creative")
 
 
+#: Weekdays (Monday is 0) that a buy's rotation names.
+BUY_DAYS = {"M-F": range(5), "M-Su": range(7), "Sa-Su": range(5, 7), "ROS": range(7)}
+_BUY_HOURS = r"^(0?[1-9]|1[0-2]):([0-5][0-9])([AP])-(0?[1-9]|1[0-2]):([0-5][0-9])([AP])$"
+
+
+def off_schedule_airings(unified: DataFrame) -> DataFrame:
+    """Per buy (estimate, rotation and hours), its aired spots and how many ran outside the hours and days that were bought.
+
+    Hours such as ``8:00P-2:00A`` may pass midnight; their end is excluded, and equal
+    times mean the whole day.  What airs after midnight within such hours belongs to the
+    day before.  A count is NULL where the buy's hours or days cannot be read.
+    """
+    def clock(first: int) -> Column:
+        hour, minute, half = (F.regexp_extract("BuyFm_To", _BUY_HOURS, first + i) for i in range(3))
+        return hour.try_cast("int") % 12 * 3600 + minute.try_cast("int") * 60 + F.when(half == "P", 43_200).otherwise(0)
+
+    buy = ["Estimate", "BuyRotation", "BuyFm_To"]
+    spots = unified.select(*buy, "Station", parse_air_date("AirDate").alias("date"), "AirTime", "Product").where("date IS NOT NULL").distinct()
+    timed = spots.select(*buy, "date", air_seconds("AirTime").alias("sec"), clock(1).alias("from"), clock(4).alias("to"))
+    late, early = F.col("sec") >= F.col("from"), F.col("sec") < F.col("to")
+    overnight = F.col("to") <= F.col("from")
+    in_hours = F.when(overnight, late | early).otherwise(late & early)
+    day_before = F.coalesce(overnight & early, F.lit(False)).cast("int")
+    days = F.create_map(*[x for name, days in BUY_DAYS.items() for x in (F.lit(name), F.array(*map(F.lit, days)))])
+    bought_days = F.try_element_at(days, F.substring_index("BuyRotation", " ", 1))
+    flagged = timed.select(*buy, "from", bought_days.alias("days"), (~in_hours).alias("off_hours"),
+                           (~F.array_contains(bought_days, F.weekday(F.date_sub("date", day_before)))).alias("off_days"))
+    return flagged.groupBy(*buy).agg(
+        F.count("*").alias("spots"), F.when(F.max("from").isNotNull(), F.count_if("off_hours")).alias("off_hours"),
+        F.when(F.max("days").isNotNull(), F.count_if("off_days")).alias("off_days"))
+
+
 def daypart_mix(spot_rows: DataFrame) -> DataFrame:
     """Share of each station's spots per daypart; shares of a station sum to 1."""
     per = spot_rows.groupBy("Station", "daypart").agg(F.count("*").alias("spots"))

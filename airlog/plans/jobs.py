@@ -28,7 +28,7 @@ from airlog.plans import audits as A
 from airlog.plans import dashboard as D
 from airlog.plans import files as FL
 from airlog.plans import storage as S
-from airlog.plans.onboarding import onboard_stations
+from airlog.plans.onboarding import onboard_products, onboard_stations
 from airlog.plans.rule_coverage import rule_gaps, rule_usage
 from airlog.plans.weekly import WeeklyJob, outside_blackout, tracked_codes, with_time_zone, within_days
 from airlog.session import new_work_dir
@@ -36,6 +36,7 @@ from airlog.sinks.files import read_report_csv
 from airlog.sources.tables import AiringTables, read_table
 
 WEEK = DEFAULT_WEEK
+BACKFILL_MONDAYS = [BACKFILL_FIRST_MONDAY + dt.timedelta(days=d) for d in range(0, (BACKFILL_LAST_MONDAY - BACKFILL_FIRST_MONDAY).days + 1, 7)]
 SPAN = ReportWeek(BACKFILL_FIRST_MONDAY, BACKFILL_LAST_MONDAY + dt.timedelta(days=6))
 
 
@@ -283,6 +284,13 @@ def station_onboarding(spark: SparkSession, root: str) -> DataFrame:
     return onboard_stations(AiringTables(spark, root), read_table(spark, root, "new_stations"), WEEK, new_work_dir(spark, "onboarding"))
 
 
+def product_onboarding(spark: SparkSession, root: str) -> DataFrame:
+    """Track the show codes that the product list knows but does not track, and compare all weeks' reports."""
+    t = AiringTables(spark, root)
+    tracked = t.products.where("tracked").select("product")
+    return onboard_products(t, t.products.join(tracked, "product", "left_anti"), BACKFILL_MONDAYS, new_work_dir(spark, "product_onboarding"))
+
+
 def extend_daypart_rules(spark: SparkSession, root: str) -> DataFrame:
     """Add an after-midnight band for both networks, four zones and seven days."""
     return A.extend_rules(
@@ -434,6 +442,11 @@ def buy_delivery(spark: SparkSession, root: str) -> DataFrame:
     return A.buy_delivery(_job(spark, root).unified())
 
 
+def off_schedule_airings(spark: SparkSession, root: str) -> DataFrame:
+    """Per buy, the spots that aired outside the hours and days that were bought."""
+    return A.off_schedule_airings(_job(spark, root).unified())
+
+
 def market_rank_labels(spark: SparkSession, root: str) -> DataFrame:
     return A.market_rank_labels(_job(spark, root).in_window())
 

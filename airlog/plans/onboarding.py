@@ -1,12 +1,16 @@
-"""Adding stations to the hand-kept lists, and what they bring to the report."""
+"""Adding stations and products to the hand-kept lists, and what they bring to the report."""
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airlog.config import ReportWeek
 from airlog.plans.audits import run_reconciliation
+from airlog.plans.storage import multi_week_report
 from airlog.plans.weekly import WeeklyJob, owner_lookup, zone_lookup
 from airlog.operators.joins import left_lookup
 from airlog.sources.tables import AiringTables
@@ -35,6 +39,32 @@ def extended_list(current: DataFrame, accepted: DataFrame, columns: dict[str, st
     return current.unionByName(accepted.select(line.alias("line_no"), *[F.col(a).alias(b) for a, b in columns.items()]), allowMissingColumns=True)
 
 
+def onboard_products(tables: AiringTables, codes: DataFrame, mondays: Sequence[dt.date], folder: str) -> DataFrame:
+    """Track the product ``codes`` as well, and compare every product's report rows with those before.
+
+    The extended product list is written to ``products`` below ``folder``, and earlier
+    products whose rows changed to ``changed_products``.  Returns one row per new code and
+    per product of either report, NULL standing for placeholder rows.
+    """
+    spark = tables.spark
+    new = codes.select(F.col("product").alias("code")).dropna().distinct()
+    known = tables.products.join(new, F.col("product") == F.col("code"), "left")
+    tracked = (F.col("tracked") | F.col("code").isNotNull()).alias("tracked")
+    known.select(*[tracked if c == "tracked" else c for c in tables.products.columns]).write.parquet(f"{folder}/products")
+
+    def rows(t: AiringTables, old: int) -> DataFrame:
+        counts = multi_week_report(t, mondays).groupBy(F.col("Product").alias("product")).count()
+        return counts.select("product", F.lit(False).alias("added"), (F.col("count") * old).alias("old_rows"), (F.col("count") * (1 - old)).alias("new_rows"))
+
+    none = F.lit(0).cast("long")
+    parts = rows(tables, 1).unionByName(rows(tables.replaced(products=spark.read.parquet(f"{folder}/products")), 0)).unionByName(
+        new.select(F.col("code").alias("product"), F.lit(True).alias("added"), none.alias("old_rows"), none.alias("new_rows")))
+    parts.groupBy("product").agg(F.max("added").alias("added"), F.sum("old_rows").alias("old_rows"), F.sum("new_rows").alias("new_rows")).write.parquet(f"{folder}/product_rows")
+    result = spark.read.parquet(f"{folder}/product_rows")
+    result.where("NOT added AND old_rows != new_rows").write.parquet(f"{folder}/changed_products")
+    return result
+
+
 def onboard_stations(tables: AiringTables, requests: DataFrame, week: ReportWeek, folder: str) -> DataFrame:
     """Extend the station, market and owner lists by ``requests``, and show what each adds to the week's report.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 import re
 import tempfile
 from collections import Counter
@@ -13,10 +14,12 @@ from pyspark.sql import functions as F
 
 from airlog.config import DASHBOARD_FILTERS, DEFAULT_WEEK, REPORT_COLUMNS
 from airlog.plans import jobs
-from airlog.plans.onboarding import onboard_stations
-from airlog.plans.storage import multi_week_report, write_week_files
+from airlog.plans.audits import off_schedule_airings
+from airlog.plans.onboarding import onboard_products, onboard_stations
+from airlog.plans.refresh import take_in_delivery
+from airlog.plans.storage import WEEK_REPORT_DDL, multi_week_report, write_week_files
 from airlog.plans.weekly import WeeklyJob
-from airlog.sinks.files import publish_json, read_published, read_report_csv
+from airlog.sinks.files import publish_json, read_published, read_report_csv, write_partitions
 from airlog.sources.tables import AiringTables
 from tests.conftest import data_dir
 
@@ -133,3 +136,67 @@ def test_onboarding(tables, report):
         assert new.columns == old.columns and new.count() == old.count() + 1 + len(unlisted)
         assert Counter(new.where(F.col("line_no") <= old.agg(F.max("line_no")).first()[0]).collect()) == Counter(old.collect())
     assert spark.read.parquet(f"{folder}/report_changes").count() > 0
+
+
+def test_a_delivery_refreshes_its_weeks_only(tables):
+    path = tempfile.mkdtemp(prefix="airlog-refresh-") + "/report"
+    weeks = [dt.date(2026, 1, 5), dt.date(2026, 2, 2), dt.date(2026, 3, 23)]
+    newest = tables.feed_files.agg(F.max("modified_at")).first()[0]
+    late = F.col("modified_at") == F.lit(newest)
+    write_partitions(multi_week_report(tables.replaced(feed_files=tables.feed_files.where(~late)), weeks), path, "report_week")
+
+    def files() -> dict[str, list[str]]:
+        return {p.name: sorted(f.name for f in p.iterdir()) for p in Path(path).iterdir() if p.is_dir()}
+
+    old = files()
+    found = {r.report_week: r for r in take_in_delivery(tables, tables.feed_files.where(late), weeks, path).collect()}
+    whole = multi_week_report(tables, weeks).cache()
+    stored = tables.spark.read.schema(WEEK_REPORT_DDL).parquet(path).select(*whole.columns)
+    assert Counter(stored.collect()) == Counter(whole.collect())
+    assert set(found) == set(weeks) and {r.refreshed for r in found.values()} == {True, False}
+    for week, r in found.items():
+        assert r.refreshed == (r.new_lines > 0) == (files()[f"report_week={week}"] != old[f"report_week={week}"])
+        assert r.rows_after == whole.where(F.col("report_week") == week).count() >= r.rows_before
+
+
+def test_new_products(tables):
+    folder = tempfile.mkdtemp(prefix="airlog-products-")
+    weeks = [dt.date(2026, 2, 2)]
+    codes = tables.products.where("NOT tracked").select("product")
+    found = {r["product"]: r for r in onboard_products(tables, codes, weeks, folder).collect()}
+    assert {code for code, r in found.items() if r.added} == {r["product"] for r in codes.collect()}
+    everything = tables.replaced(products=tables.products.withColumn("tracked", F.lit(True)))
+    for t, column in ((tables, "old_rows"), (everything, "new_rows")):
+        counts = Counter(r.Product for r in multi_week_report(t, weeks).select("Product").collect())
+        assert {code: r[column] for code, r in found.items() if r[column]} == counts
+    assert tables.spark.read.parquet(f"{folder}/changed_products").where("product IS NOT NULL").count() == 0
+
+
+def test_airings_outside_the_bought_schedule(spark):
+    rng = random.Random(3)
+    days = {"M-F": "Mon Tue Wed Thu Fri", "M-Su": "Mon Tue Wed Thu Fri Sat Sun", "Sa-Su": "Sat Sun", "ROS": "Mon Tue Wed Thu Fri Sat Sun"}
+    hours = {"8:00P-2:00A": (20, 26), "12:00A-6:00A": (0, 6), "6:00A-6:00A": (6, 30), "12:00P-12:00A": (12, 24), "6:30A-9:00A": (6.5, 9), "late": None, None: None}
+    # Made-up airings: (rotation, hours, station, date, time).
+    airings = [(rng.choice([*days, "M-F 4p", "Tu", None]), rng.choice(list(hours)), rng.choice("AB"), f"2/{rng.randint(1, 28)}/2026", f"{rng.randrange(24)}:{rng.choice([0, 30])}") for _ in range(2_000)]
+    airings += airings[:100] + [("M-F", "8:00P-2:00A", "A", "2/1/2026", "n/a"), ("M-F", "8:00P-2:00A", "A", "n/a", "1:00")]
+    expected: dict = {}
+    for rotation, span, _, date, time in set(airings):
+        if date == "n/a":
+            continue
+        cell = expected.setdefault((rotation, span), [0, 0, 0])
+        day = dt.datetime.strptime(date, "%m/%d/%Y")
+        at = None if time == "n/a" else int(time.split(":")[0]) + int(time.split(":")[1]) / 60
+        if hours[span] is None:
+            cell[1] = None
+        elif at is not None:
+            start, end = hours[span]
+            if end > 24 and at < end - 24 or end == 24 and at < 0:
+                day -= dt.timedelta(days=1)
+                at += 24
+            cell[1] += not start <= at < end
+        named = days.get((rotation or "").split(" ")[0])
+        cell[2] = None if named is None else cell[2] + (day.strftime("%a") not in named)
+        cell[0] += 1
+    lines = spark.createDataFrame([("1", *a, "AAA") for a in airings], "Estimate string, BuyRotation string, BuyFm_To string, Station string, AirDate string, AirTime string, Product string")
+    found = off_schedule_airings(lines).collect()
+    assert {(r.BuyRotation, r.BuyFm_To): [r.spots, r.off_hours, r.off_days] for r in found} == expected and len(found) == len(expected)
