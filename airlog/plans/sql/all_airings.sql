@@ -1,133 +1,5 @@
 -- all_airings: DuckDB statement of the query's result over the stored tables.
 WITH
-header_map(vendor, conformed) AS (VALUES
-    ('Agency', 'Agency'),
-    ('Advertiser', 'Advertiser'),
-    ('Product', 'Product'),
-    ('Estimate', 'Estimate'),
-    ('Market Code', 'MarketCode'),
-    ('Market Rank', 'MktRank'),
-    ('Market', 'Market'),
-    ('Network', 'Network'),
-    ('Station', 'Station'),
-    ('Media Type', 'Medium'),
-    ('Week Of', 'WeekOf'),
-    ('Type of Demographic', 'DemoOrder'),
-    ('Demographic', 'demo'),
-    ('Buy Rotation', 'BuyRotation'),
-    ('Buy Time Period', 'BuyFm_To'),
-    ('Buy Prg Name', 'BuyPgmName'),
-    ('Spot Length', 'LengthOfSpot'),
-    ('ISCI in Buy', 'BuyCommercial'),
-    ('Buy Dayprt', 'BuyDayPart'),
-    ('Air Date', 'AirDate'),
-    ('Air Day', 'AirDay'),
-    ('Air Time', 'AirTime'),
-    ('ISCI Length', 'DurationCml'),
-    ('Air ISCI', 'AirISCI'),
-    ('Cmml Title', 'ISCI_ADID_Title'),
-    ('Aired Prg Name', 'AirProgram'),
-    ('Est Ratings', 'EstRatings'),
-    ('Act Ratings', 'ActRatings'),
-    ('Act Impression', 'ActImpression'),
-    ('Rtg Source', 'RtgSource'),
-    ('Buy Count', 'BuyCount'),
-    ('Air Count', 'AirCount'),
-    ('Air Detected Event', 'AirDetectedEvent'),
-    ('ActRatingDisply', 'ActRatingDisply'),
-    ('NationalMktCount', 'NationalMktCount'),
-    ('NationalMktMin', 'NationalMktMin'),
-    ('ActImpressionDisplay', 'ActImpressionDisplay'),
-    ('ReportFlag', 'ReportFlag'),
-    ('MarketCode', 'MarketCode'),
-    ('MktRank', 'MktRank'),
-    ('Medium', 'Medium'),
-    ('WeekOf', 'WeekOf'),
-    ('DemoOrder', 'DemoOrder'),
-    ('demo', 'demo'),
-    ('BuyRotation', 'BuyRotation'),
-    ('BuyFm_To', 'BuyFm_To'),
-    ('BuyPgmName', 'BuyPgmName'),
-    ('LengthOfSpot', 'LengthOfSpot'),
-    ('BuyCommercial', 'BuyCommercial'),
-    ('BuyDayPart', 'BuyDayPart'),
-    ('AirDate', 'AirDate'),
-    ('AirDay', 'AirDay'),
-    ('AirTime', 'AirTime'),
-    ('DurationCml', 'DurationCml'),
-    ('AirISCI', 'AirISCI'),
-    ('ISCI_ADID_Title', 'ISCI_ADID_Title'),
-    ('AirProgram', 'AirProgram'),
-    ('EstRatings', 'EstRatings'),
-    ('ActRatings', 'ActRatings'),
-    ('ActImpression', 'ActImpression'),
-    ('RtgSource', 'RtgSource'),
-    ('BuyCount', 'BuyCount'),
-    ('AirCount', 'AirCount'),
-    ('AirDetectedEvent', 'AirDetectedEvent'),
-    ('BuyFm-To', 'BuyFm_To'),
-    ('ISCI/ADID Title', 'ISCI_ADID_Title')
-),
-file_names AS (
-  SELECT file_id, size_bytes, unnest(string_split(
-           CASE WHEN starts_with(header_line, chr(65279)) THEN substr(header_line, 2) ELSE header_line END,
-           chr(9))) AS raw_name
-  FROM feed_files
-),
-file_profile AS (
-  SELECT ff.file_id, ff.size_bytes,
-         count(hm.conformed) AS n_conf, count(DISTINCT hm.conformed) AS n_distinct,
-         coalesce(list(hm.conformed) FILTER (WHERE hm.conformed IS NOT NULL), []) AS present
-  FROM feed_files ff
-  LEFT JOIN file_names fn ON fn.file_id = ff.file_id
-  LEFT JOIN header_map hm ON trim(fn.raw_name, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160)) = hm.vendor
-  GROUP BY ff.file_id, ff.size_bytes
-),
-usable AS (SELECT * FROM file_profile WHERE size_bytes > 400 AND n_conf = n_distinct),
-unified AS (
-  SELECT
-    CASE WHEN list_contains(u.present, 'Agency') THEN a.agency ELSE '' END AS Agency,
-    CASE WHEN list_contains(u.present, 'Advertiser') THEN a.advertiser ELSE '' END AS Advertiser,
-    CASE WHEN list_contains(u.present, 'Product') THEN a.product ELSE '' END AS Product,
-    CASE WHEN list_contains(u.present, 'Estimate') THEN a.estimate ELSE '' END AS Estimate,
-    CASE WHEN list_contains(u.present, 'MarketCode') THEN a.market_code ELSE '' END AS MarketCode,
-    CASE WHEN list_contains(u.present, 'MktRank') THEN a.market_rank ELSE '' END AS MktRank,
-    CASE WHEN list_contains(u.present, 'Market') THEN a.market ELSE '' END AS Market,
-    CASE WHEN list_contains(u.present, 'Network') THEN a.network ELSE '' END AS Network,
-    CASE WHEN list_contains(u.present, 'Station') THEN a.station ELSE '' END AS Station,
-    CASE WHEN list_contains(u.present, 'Medium') THEN a.media_type ELSE '' END AS Medium,
-    CASE WHEN list_contains(u.present, 'WeekOf') THEN a.week_of ELSE '' END AS WeekOf,
-    CASE WHEN list_contains(u.present, 'DemoOrder') THEN a.demo_type ELSE '' END AS DemoOrder,
-    CASE WHEN list_contains(u.present, 'demo') THEN a.demographic ELSE '' END AS demo,
-    CASE WHEN list_contains(u.present, 'BuyRotation') THEN a.buy_rotation ELSE '' END AS BuyRotation,
-    CASE WHEN list_contains(u.present, 'BuyFm_To') THEN a.buy_time_period ELSE '' END AS BuyFm_To,
-    CASE WHEN list_contains(u.present, 'BuyPgmName') THEN a.buy_program ELSE '' END AS BuyPgmName,
-    CASE WHEN list_contains(u.present, 'LengthOfSpot') THEN a.spot_length ELSE '' END AS LengthOfSpot,
-    CASE WHEN list_contains(u.present, 'BuyCommercial') THEN a.buy_isci ELSE '' END AS BuyCommercial,
-    CASE WHEN list_contains(u.present, 'BuyDayPart') THEN a.buy_daypart ELSE '' END AS BuyDayPart,
-    CASE WHEN list_contains(u.present, 'AirDate') THEN a.air_date ELSE '' END AS AirDate,
-    CASE WHEN list_contains(u.present, 'AirDay') THEN a.air_day ELSE '' END AS AirDay,
-    CASE WHEN list_contains(u.present, 'AirTime') THEN a.air_time ELSE '' END AS AirTime,
-    CASE WHEN list_contains(u.present, 'DurationCml') THEN a.isci_length ELSE '' END AS DurationCml,
-    CASE WHEN list_contains(u.present, 'AirISCI') THEN a.air_isci ELSE '' END AS AirISCI,
-    CASE WHEN list_contains(u.present, 'ISCI_ADID_Title') THEN a.cmml_title ELSE '' END AS ISCI_ADID_Title,
-    CASE WHEN list_contains(u.present, 'AirProgram') THEN a.aired_program ELSE '' END AS AirProgram,
-    CASE WHEN list_contains(u.present, 'EstRatings') THEN a.est_ratings ELSE '' END AS EstRatings,
-    CASE WHEN list_contains(u.present, 'ActRatings') THEN a.act_ratings ELSE '' END AS ActRatings,
-    CASE WHEN list_contains(u.present, 'ActImpression') THEN a.act_impression ELSE '' END AS ActImpression,
-    CASE WHEN list_contains(u.present, 'RtgSource') THEN a.rating_source ELSE '' END AS RtgSource,
-    CASE WHEN list_contains(u.present, 'BuyCount') THEN a.buy_count ELSE '' END AS BuyCount,
-    CASE WHEN list_contains(u.present, 'AirCount') THEN a.air_count ELSE '' END AS AirCount,
-    CASE WHEN list_contains(u.present, 'AirDetectedEvent') THEN a.air_detected_event ELSE '' END AS AirDetectedEvent,
-    '' AS ActRatingDisply,
-    '' AS NationalMktCount,
-    '' AS NationalMktMin,
-    '' AS ActImpressionDisplay,
-    '' AS ReportFlag
-  FROM airing_feed a JOIN usable u ON a.file_id = u.file_id
-  WHERE (CASE WHEN list_contains(u.present, 'Product') THEN a.product ELSE '' END)
-        IN (SELECT product FROM products WHERE tracked)
-),
 win AS (
   SELECT Agency,
     Advertiser,
@@ -171,11 +43,6 @@ win AS (
 win2 AS (SELECT * FROM win WHERE AirDate BETWEEN DATE '2026-02-02' AND DATE '2026-02-08'),
 rawz AS (SELECT market_code AS k, arg_min_null(time_zone, line_no) AS TimeZone FROM markets WHERE market_code IS NOT NULL GROUP BY 1),
 owner AS (SELECT trim(ono_station, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160)) AS k, arg_min_null(trim(group_owner, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160)), line_no) AS Group_Owners FROM group_owners WHERE ono_station IS NOT NULL GROUP BY 1),
-rules AS (
-  SELECT rule_no, trim(ntwrk, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160)) AS ntwrk, trim(time_zone, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160)) AS tz, trim(dow, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160)) AS dow,
-         CASE WHEN regexp_full_match(trim(start_time, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160)), '([01]?[0-9]|2[0-3]):([0-5]?[0-9])(:([0-5]?[0-9]))?') THEN CAST(regexp_extract(trim(start_time, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160)), '^([01]?[0-9]|2[0-3]):([0-5]?[0-9])(:([0-5]?[0-9]))?$', 1) AS BIGINT) * 3600 + CAST(regexp_extract(trim(start_time, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160)), '^([01]?[0-9]|2[0-3]):([0-5]?[0-9])(:([0-5]?[0-9]))?$', 2) AS BIGINT) * 60 + coalesce(TRY_CAST(nullif(regexp_extract(trim(start_time, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160)), '^([01]?[0-9]|2[0-3]):([0-5]?[0-9])(:([0-5]?[0-9]))?$', 4), '') AS BIGINT), 0) WHEN regexp_full_match(trim(start_time, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160)), '(0?[1-9]|1[0-2]):([0-5]?[0-9]):([0-5]?[0-9])\s+([AaPp])[Mm]') THEN (CAST(regexp_extract(trim(start_time, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160)), '^(0?[1-9]|1[0-2]):([0-5]?[0-9]):([0-5]?[0-9])\s+([AaPp])[Mm]$', 1) AS BIGINT) % 12 + CASE WHEN upper(regexp_extract(trim(start_time, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160)), '^(0?[1-9]|1[0-2]):([0-5]?[0-9]):([0-5]?[0-9])\s+([AaPp])[Mm]$', 4)) = 'P' THEN 12 ELSE 0 END) * 3600 + CAST(regexp_extract(trim(start_time, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160)), '^(0?[1-9]|1[0-2]):([0-5]?[0-9]):([0-5]?[0-9])\s+([AaPp])[Mm]$', 2) AS BIGINT) * 60 + CAST(regexp_extract(trim(start_time, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160)), '^(0?[1-9]|1[0-2]):([0-5]?[0-9]):([0-5]?[0-9])\s+([AaPp])[Mm]$', 3) AS BIGINT) END AS s, CASE WHEN regexp_full_match(trim(end_time, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160)), '([01]?[0-9]|2[0-3]):([0-5]?[0-9])(:([0-5]?[0-9]))?') THEN CAST(regexp_extract(trim(end_time, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160)), '^([01]?[0-9]|2[0-3]):([0-5]?[0-9])(:([0-5]?[0-9]))?$', 1) AS BIGINT) * 3600 + CAST(regexp_extract(trim(end_time, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160)), '^([01]?[0-9]|2[0-3]):([0-5]?[0-9])(:([0-5]?[0-9]))?$', 2) AS BIGINT) * 60 + coalesce(TRY_CAST(nullif(regexp_extract(trim(end_time, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160)), '^([01]?[0-9]|2[0-3]):([0-5]?[0-9])(:([0-5]?[0-9]))?$', 4), '') AS BIGINT), 0) WHEN regexp_full_match(trim(end_time, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160)), '(0?[1-9]|1[0-2]):([0-5]?[0-9]):([0-5]?[0-9])\s+([AaPp])[Mm]') THEN (CAST(regexp_extract(trim(end_time, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160)), '^(0?[1-9]|1[0-2]):([0-5]?[0-9]):([0-5]?[0-9])\s+([AaPp])[Mm]$', 1) AS BIGINT) % 12 + CASE WHEN upper(regexp_extract(trim(end_time, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160)), '^(0?[1-9]|1[0-2]):([0-5]?[0-9]):([0-5]?[0-9])\s+([AaPp])[Mm]$', 4)) = 'P' THEN 12 ELSE 0 END) * 3600 + CAST(regexp_extract(trim(end_time, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160)), '^(0?[1-9]|1[0-2]):([0-5]?[0-9]):([0-5]?[0-9])\s+([AaPp])[Mm]$', 2) AS BIGINT) * 60 + CAST(regexp_extract(trim(end_time, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160)), '^(0?[1-9]|1[0-2]):([0-5]?[0-9]):([0-5]?[0-9])\s+([AaPp])[Mm]$', 3) AS BIGINT) END AS e, daypart
-  FROM daypart_rules
-),
 lab AS (
   SELECT row_number() OVER () AS rid, w.*, o.Group_Owners, z.TimeZone, CASE WHEN regexp_full_match(trim(w.AirTime, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160)), '([01]?[0-9]|2[0-3]):([0-5]?[0-9])(:([0-5]?[0-9]))?') THEN CAST(regexp_extract(trim(w.AirTime, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160)), '^([01]?[0-9]|2[0-3]):([0-5]?[0-9])(:([0-5]?[0-9]))?$', 1) AS BIGINT) * 3600 + CAST(regexp_extract(trim(w.AirTime, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160)), '^([01]?[0-9]|2[0-3]):([0-5]?[0-9])(:([0-5]?[0-9]))?$', 2) AS BIGINT) * 60 + coalesce(TRY_CAST(nullif(regexp_extract(trim(w.AirTime, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160)), '^([01]?[0-9]|2[0-3]):([0-5]?[0-9])(:([0-5]?[0-9]))?$', 4), '') AS BIGINT), 0) WHEN regexp_full_match(trim(w.AirTime, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160)), '(0?[1-9]|1[0-2]):([0-5]?[0-9]):([0-5]?[0-9])\s+([AaPp])[Mm]') THEN (CAST(regexp_extract(trim(w.AirTime, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160)), '^(0?[1-9]|1[0-2]):([0-5]?[0-9]):([0-5]?[0-9])\s+([AaPp])[Mm]$', 1) AS BIGINT) % 12 + CASE WHEN upper(regexp_extract(trim(w.AirTime, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160)), '^(0?[1-9]|1[0-2]):([0-5]?[0-9]):([0-5]?[0-9])\s+([AaPp])[Mm]$', 4)) = 'P' THEN 12 ELSE 0 END) * 3600 + CAST(regexp_extract(trim(w.AirTime, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160)), '^(0?[1-9]|1[0-2]):([0-5]?[0-9]):([0-5]?[0-9])\s+([AaPp])[Mm]$', 2) AS BIGINT) * 60 + CAST(regexp_extract(trim(w.AirTime, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160)), '^(0?[1-9]|1[0-2]):([0-5]?[0-9]):([0-5]?[0-9])\s+([AaPp])[Mm]$', 3) AS BIGINT) END AS air_sec
   FROM win2 w LEFT JOIN owner o ON w.Station = o.k LEFT JOIN rawz z ON w.MarketCode = z.k

@@ -1,5 +1,6 @@
 -- extend_daypart_rules: DuckDB statement of the query's result over the stored tables.
-WITH adds(i, ntwrk, time_zone, dow) AS (VALUES
+WITH
+adds(i, ntwrk, time_zone, dow) AS (VALUES
     (1, 'PRM', 'ET', 'Mon'),
     (2, 'PRM', 'ET', 'Tue'),
     (3, 'PRM', 'ET', 'Wed'),

@@ -1,5 +1,6 @@
 -- feed_sync: DuckDB statement of the query's result over the stored tables.
-WITH latest AS (
+WITH
+latest AS (
   SELECT f.*, CAST(epoch(m.t) - epoch(f.modified_at) AS BIGINT) AS age_seconds
   FROM feed_files f, (SELECT max(modified_at) AS t FROM feed_files) m
   WHERE f.modified_at >= m.t - INTERVAL 86400 SECOND

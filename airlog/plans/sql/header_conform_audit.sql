@@ -1,18 +1,4 @@
 -- header_conform_audit: DuckDB statement of the query's result over the stored tables.
-WITH
-hdr AS (
-  SELECT file_id, file_name, size_bytes, header_line,
-    list_transform(string_split(CASE WHEN starts_with(header_line, chr(65279)) THEN substr(header_line, 2)
-                                     ELSE header_line END, chr(9)), lambda x: trim(x, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160))) AS names
-  FROM feed_files
-),
-hdr2 AS (
-  SELECT *, list_filter(list_transform(names, lambda x: CASE WHEN x = 'Agency' THEN 'Agency' WHEN x = 'Advertiser' THEN 'Advertiser' WHEN x = 'Product' THEN 'Product' WHEN x = 'Estimate' THEN 'Estimate' WHEN x = 'Market Code' THEN 'MarketCode' WHEN x = 'Market Rank' THEN 'MktRank' WHEN x = 'Market' THEN 'Market' WHEN x = 'Network' THEN 'Network' WHEN x = 'Station' THEN 'Station' WHEN x = 'Media Type' THEN 'Medium' WHEN x = 'Week Of' THEN 'WeekOf' WHEN x = 'Type of Demographic' THEN 'DemoOrder' WHEN x = 'Demographic' THEN 'demo' WHEN x = 'Buy Rotation' THEN 'BuyRotation' WHEN x = 'Buy Time Period' THEN 'BuyFm_To' WHEN x = 'Buy Prg Name' THEN 'BuyPgmName' WHEN x = 'Spot Length' THEN 'LengthOfSpot' WHEN x = 'ISCI in Buy' THEN 'BuyCommercial' WHEN x = 'Buy Dayprt' THEN 'BuyDayPart' WHEN x = 'Air Date' THEN 'AirDate' WHEN x = 'Air Day' THEN 'AirDay' WHEN x = 'Air Time' THEN 'AirTime' WHEN x = 'ISCI Length' THEN 'DurationCml' WHEN x = 'Air ISCI' THEN 'AirISCI' WHEN x = 'Cmml Title' THEN 'ISCI_ADID_Title' WHEN x = 'Aired Prg Name' THEN 'AirProgram' WHEN x = 'Est Ratings' THEN 'EstRatings' WHEN x = 'Act Ratings' THEN 'ActRatings' WHEN x = 'Act Impression' THEN 'ActImpression' WHEN x = 'Rtg Source' THEN 'RtgSource' WHEN x = 'Buy Count' THEN 'BuyCount' WHEN x = 'Air Count' THEN 'AirCount' WHEN x = 'Air Detected Event' THEN 'AirDetectedEvent' WHEN x = 'ActRatingDisply' THEN 'ActRatingDisply' WHEN x = 'NationalMktCount' THEN 'NationalMktCount' WHEN x = 'NationalMktMin' THEN 'NationalMktMin' WHEN x = 'ActImpressionDisplay' THEN 'ActImpressionDisplay' WHEN x = 'ReportFlag' THEN 'ReportFlag' WHEN x = 'MarketCode' THEN 'MarketCode' WHEN x = 'MktRank' THEN 'MktRank' WHEN x = 'Medium' THEN 'Medium' WHEN x = 'WeekOf' THEN 'WeekOf' WHEN x = 'DemoOrder' THEN 'DemoOrder' WHEN x = 'demo' THEN 'demo' WHEN x = 'BuyRotation' THEN 'BuyRotation' WHEN x = 'BuyFm_To' THEN 'BuyFm_To' WHEN x = 'BuyPgmName' THEN 'BuyPgmName' WHEN x = 'LengthOfSpot' THEN 'LengthOfSpot' WHEN x = 'BuyCommercial' THEN 'BuyCommercial' WHEN x = 'BuyDayPart' THEN 'BuyDayPart' WHEN x = 'AirDate' THEN 'AirDate' WHEN x = 'AirDay' THEN 'AirDay' WHEN x = 'AirTime' THEN 'AirTime' WHEN x = 'DurationCml' THEN 'DurationCml' WHEN x = 'AirISCI' THEN 'AirISCI' WHEN x = 'ISCI_ADID_Title' THEN 'ISCI_ADID_Title' WHEN x = 'AirProgram' THEN 'AirProgram' WHEN x = 'EstRatings' THEN 'EstRatings' WHEN x = 'ActRatings' THEN 'ActRatings' WHEN x = 'ActImpression' THEN 'ActImpression' WHEN x = 'RtgSource' THEN 'RtgSource' WHEN x = 'BuyCount' THEN 'BuyCount' WHEN x = 'AirCount' THEN 'AirCount' WHEN x = 'AirDetectedEvent' THEN 'AirDetectedEvent' WHEN x = 'BuyFm-To' THEN 'BuyFm_To' WHEN x = 'ISCI/ADID Title' THEN 'ISCI_ADID_Title' END), lambda x: x IS NOT NULL) AS conf
-  FROM hdr
-),
-prof AS (
-  SELECT *, len(conf) > len(list_distinct(conf)) AS collision FROM hdr2
-)
 SELECT file_id, list_filter(['Agency', 'Advertiser', 'Product', 'Estimate', 'MarketCode', 'MktRank', 'Market', 'Network', 'Station', 'Medium', 'WeekOf', 'DemoOrder', 'demo', 'BuyRotation', 'BuyFm_To', 'BuyPgmName', 'LengthOfSpot', 'BuyCommercial', 'BuyDayPart', 'AirDate', 'AirDay', 'AirTime', 'DurationCml', 'AirISCI', 'ISCI_ADID_Title', 'AirProgram', 'EstRatings', 'ActRatings', 'ActImpression', 'RtgSource', 'BuyCount', 'AirCount', 'AirDetectedEvent', 'ActRatingDisply', 'NationalMktCount', 'NationalMktMin', 'ActImpressionDisplay', 'ReportFlag'], lambda c: NOT list_contains(conf, c)) AS missing,
        list_filter(names, lambda x: NOT list_contains(['Agency', 'Advertiser', 'Product', 'Estimate', 'Market Code', 'Market Rank', 'Market', 'Network', 'Station', 'Media Type', 'Week Of', 'Type of Demographic', 'Demographic', 'Buy Rotation', 'Buy Time Period', 'Buy Prg Name', 'Spot Length', 'ISCI in Buy', 'Buy Dayprt', 'Air Date', 'Air Day', 'Air Time', 'ISCI Length', 'Air ISCI', 'Cmml Title', 'Aired Prg Name', 'Est Ratings', 'Act Ratings', 'Act Impression', 'Rtg Source', 'Buy Count', 'Air Count', 'Air Detected Event', 'ActRatingDisply', 'NationalMktCount', 'NationalMktMin', 'ActImpressionDisplay', 'ReportFlag', 'MarketCode', 'MktRank', 'Medium', 'WeekOf', 'DemoOrder', 'demo', 'BuyRotation', 'BuyFm_To', 'BuyPgmName', 'LengthOfSpot', 'BuyCommercial', 'BuyDayPart', 'AirDate', 'AirDay', 'AirTime', 'DurationCml', 'AirISCI', 'ISCI_ADID_Title', 'AirProgram', 'EstRatings', 'ActRatings', 'ActImpression', 'RtgSource', 'BuyCount', 'AirCount', 'AirDetectedEvent', 'BuyFm-To', 'ISCI/ADID Title'], x)) AS extra, collision
 FROM prof WHERE header_line IS NOT NULL

@@ -1,89 +1,5 @@
 -- late_line_audit: DuckDB statement of the query's result over the stored tables.
 WITH
-header_map(vendor, conformed) AS (VALUES
-    ('Agency', 'Agency'),
-    ('Advertiser', 'Advertiser'),
-    ('Product', 'Product'),
-    ('Estimate', 'Estimate'),
-    ('Market Code', 'MarketCode'),
-    ('Market Rank', 'MktRank'),
-    ('Market', 'Market'),
-    ('Network', 'Network'),
-    ('Station', 'Station'),
-    ('Media Type', 'Medium'),
-    ('Week Of', 'WeekOf'),
-    ('Type of Demographic', 'DemoOrder'),
-    ('Demographic', 'demo'),
-    ('Buy Rotation', 'BuyRotation'),
-    ('Buy Time Period', 'BuyFm_To'),
-    ('Buy Prg Name', 'BuyPgmName'),
-    ('Spot Length', 'LengthOfSpot'),
-    ('ISCI in Buy', 'BuyCommercial'),
-    ('Buy Dayprt', 'BuyDayPart'),
-    ('Air Date', 'AirDate'),
-    ('Air Day', 'AirDay'),
-    ('Air Time', 'AirTime'),
-    ('ISCI Length', 'DurationCml'),
-    ('Air ISCI', 'AirISCI'),
-    ('Cmml Title', 'ISCI_ADID_Title'),
-    ('Aired Prg Name', 'AirProgram'),
-    ('Est Ratings', 'EstRatings'),
-    ('Act Ratings', 'ActRatings'),
-    ('Act Impression', 'ActImpression'),
-    ('Rtg Source', 'RtgSource'),
-    ('Buy Count', 'BuyCount'),
-    ('Air Count', 'AirCount'),
-    ('Air Detected Event', 'AirDetectedEvent'),
-    ('ActRatingDisply', 'ActRatingDisply'),
-    ('NationalMktCount', 'NationalMktCount'),
-    ('NationalMktMin', 'NationalMktMin'),
-    ('ActImpressionDisplay', 'ActImpressionDisplay'),
-    ('ReportFlag', 'ReportFlag'),
-    ('MarketCode', 'MarketCode'),
-    ('MktRank', 'MktRank'),
-    ('Medium', 'Medium'),
-    ('WeekOf', 'WeekOf'),
-    ('DemoOrder', 'DemoOrder'),
-    ('demo', 'demo'),
-    ('BuyRotation', 'BuyRotation'),
-    ('BuyFm_To', 'BuyFm_To'),
-    ('BuyPgmName', 'BuyPgmName'),
-    ('LengthOfSpot', 'LengthOfSpot'),
-    ('BuyCommercial', 'BuyCommercial'),
-    ('BuyDayPart', 'BuyDayPart'),
-    ('AirDate', 'AirDate'),
-    ('AirDay', 'AirDay'),
-    ('AirTime', 'AirTime'),
-    ('DurationCml', 'DurationCml'),
-    ('AirISCI', 'AirISCI'),
-    ('ISCI_ADID_Title', 'ISCI_ADID_Title'),
-    ('AirProgram', 'AirProgram'),
-    ('EstRatings', 'EstRatings'),
-    ('ActRatings', 'ActRatings'),
-    ('ActImpression', 'ActImpression'),
-    ('RtgSource', 'RtgSource'),
-    ('BuyCount', 'BuyCount'),
-    ('AirCount', 'AirCount'),
-    ('AirDetectedEvent', 'AirDetectedEvent'),
-    ('BuyFm-To', 'BuyFm_To'),
-    ('ISCI/ADID Title', 'ISCI_ADID_Title')
-),
-file_names AS (
-  SELECT file_id, size_bytes, unnest(string_split(
-           CASE WHEN starts_with(header_line, chr(65279)) THEN substr(header_line, 2) ELSE header_line END,
-           chr(9))) AS raw_name
-  FROM feed_files
-),
-file_profile AS (
-  SELECT ff.file_id, ff.size_bytes,
-         count(hm.conformed) AS n_conf, count(DISTINCT hm.conformed) AS n_distinct,
-         coalesce(list(hm.conformed) FILTER (WHERE hm.conformed IS NOT NULL), []) AS present
-  FROM feed_files ff
-  LEFT JOIN file_names fn ON fn.file_id = ff.file_id
-  LEFT JOIN header_map hm ON trim(fn.raw_name, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160)) = hm.vendor
-  GROUP BY ff.file_id, ff.size_bytes
-),
-usable AS (SELECT * FROM file_profile WHERE size_bytes > 400 AND n_conf = n_distinct),
 unified AS (
   SELECT a.file_id,
     CASE WHEN list_contains(u.present, 'Agency') THEN a.agency ELSE '' END AS Agency,
@@ -127,8 +43,8 @@ unified AS (
   FROM airing_feed a JOIN usable u ON a.file_id = u.file_id
   WHERE (CASE WHEN list_contains(u.present, 'Product') THEN a.product ELSE '' END)
         IN (SELECT product FROM products WHERE tracked)
-)
-, d AS (SELECT u.file_id, CASE WHEN regexp_full_match(trim(u.AirDate, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160)), '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN try_strptime(trim(u.AirDate, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160)), '%m/%d/%Y')::DATE END AS ad FROM unified u),
+),
+d AS (SELECT u.file_id, CASE WHEN regexp_full_match(trim(u.AirDate, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160)), '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN try_strptime(trim(u.AirDate, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160)), '%m/%d/%Y')::DATE END AS ad FROM unified u),
 l AS (SELECT date_trunc('week', ad)::DATE AS week, d.file_id, f.modified_at >= (date_trunc('week', ad)::DATE + INTERVAL 8 DAY) AS late
       FROM d JOIN feed_files f ON f.file_id = d.file_id WHERE ad BETWEEN DATE '2025-12-29' AND DATE '2026-03-29')
 SELECT week, CAST(count(*) AS BIGINT) AS lines, CAST(count(*) FILTER (WHERE late) AS BIGINT) AS late_lines,

@@ -1,5 +1,6 @@
 -- lookup_key_conflicts: DuckDB statement of the query's result over the stored tables.
-WITH x AS (SELECT 1)
+WITH
+x AS (SELECT 1)
 SELECT 'markets' AS lookup, trim(market_code, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160)) AS key, CAST(count(*) AS BIGINT) AS lines, min(line_no) AS winner,
        count(DISTINCT (trim(time_zone, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160)), 0)) > 1 AS differ
 FROM markets WHERE market_code IS NOT NULL GROUP BY trim(market_code, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160)) HAVING count(*) >= 2
