@@ -143,6 +143,11 @@ class ReportWeek:
     def of_monday(monday: _dt.date) -> "ReportWeek":
         return ReportWeek(monday, monday + _dt.timedelta(days=6))
 
+    @property
+    def file_name(self) -> str:
+        """The name of the window's report file, from its first and last day: ``station_report_02.23-01.csv``."""
+        return f"station_report_{self.start:%m.%d}-{self.end:%d}.csv"
+
 
 # The example week that the registered jobs report on.
 DEFAULT_WEEK = ReportWeek(_dt.date(2026, 2, 2), _dt.date(2026, 2, 8))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlog.config import FEED_COLUMNS, REPORT_COLUMNS, REPORT_SCHEMA, ReportWeek
@@ -81,11 +81,6 @@ def csv_round_trip(report: DataFrame, path: str) -> DataFrame:
 WEEK_FILE_GLOB = "station_report_*.csv"
 
 
-def week_file_name(monday: Column) -> Column:
-    """The name of a week's report file, from its first and last day: ``station_report_02.23-01.csv``."""
-    return F.concat(F.lit("station_report_"), F.date_format(monday, "MM.dd"), F.lit("-"), F.date_format(F.date_add(monday, 6), "dd"), F.lit(".csv"))
-
-
 def write_week_files(reports: DataFrame, folder: str) -> DataFrame:
     """Write the report of every ``report_week`` to a CSV file of its own, and list what the files hold.
 
@@ -94,12 +89,12 @@ def write_week_files(reports: DataFrame, folder: str) -> DataFrame:
     """
     spark = reports.sparkSession
     weeks = [row.report_week for row in reports.select("report_week").distinct().collect()]
-    names = spark.createDataFrame([(week,) for week in weeks], "report_week date").withColumn("file_name", week_file_name(F.col("report_week")))
-    write_csv_files(reports.select(*REPORT_COLUMNS, week_file_name(F.col("report_week")).alias("file_name")), folder, "file_name")
+    names = F.broadcast(spark.createDataFrame([(week, ReportWeek.of_monday(week).file_name) for week in weeks], "report_week date, file_name string"))
+    write_csv_files(reports.join(names, "report_week").select(*REPORT_COLUMNS, "file_name"), folder, "file_name")
     rows = read_report_csv(spark, f"{folder}/{WEEK_FILE_GLOB}").select("Station", "TRP", F.col("_metadata.file_name").alias("file_name"))
     stations = rows.groupBy("file_name", "Station").agg(F.count("*").alias("rows"), F.sum("TRP").alias("trp"))
     files = stations.groupBy("file_name").agg(F.sum("rows").alias("rows"), F.count("*").alias("stations"), F.sum("trp").alias("trp"))
-    return files.join(F.broadcast(names), "file_name").select("file_name", "report_week", "rows", "stations", "trp")
+    return files.join(names, "file_name").select("file_name", "report_week", "rows", "stations", "trp")
 
 
 def publish_report(spark: SparkSession, csv_path: str, dataset_path: str) -> DataFrame:
@@ -127,8 +122,8 @@ def store_quarantine(quarantined: DataFrame, path: str) -> DataFrame:
     return quarantined.sparkSession.read.parquet(path)
 
 
-def run_weekly_job(tables, week: ReportWeek, csv_path: str, *, with_product_names: bool = True) -> str:
-    """The weekly job end to end: feed files and lookups in, one report CSV out.
+def run_weekly_job(tables, week: ReportWeek, folder: str, *, file_name: str | None = None, with_product_names: bool = True) -> str:
+    """The weekly job end to end: feed files and lookups in, one report CSV in ``folder`` out, named after the week's dates by default.
 
     Raises :class:`airlog.plans.weekly.NoUsableFeedError` before any work when no feed
     file is usable.  Returns the CSV path.
@@ -136,4 +131,4 @@ def run_weekly_job(tables, week: ReportWeek, csv_path: str, *, with_product_name
     from airlog.plans.weekly import WeeklyJob
 
     report = WeeklyJob(tables, week, with_product_names=with_product_names).report()
-    return write_report_csv(report, csv_path)
+    return write_report_csv(report, f"{folder.rstrip('/')}/{file_name or week.file_name}")

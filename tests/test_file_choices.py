@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from airlog.config import LINE_FIELDS, VENDOR_HEADER_MAP
-from airlog.plans import audits, files
 from airlog.operators.daypart import load_rules
+from airlog.plans import audits, files
+from airlog.sources.lookup_csv import read_lookup_file
 
 NOW = dt.datetime(2026, 2, 3, 12)
 HEADER = "\t".join(list(VENDOR_HEADER_MAP)[:33])
@@ -64,3 +66,12 @@ def test_shadowed_and_unusable_rules(spark):
     loaded = load_rules(spark.createDataFrame(rules, "rule_no long, ntwrk string, time_zone string, dow string, start_time string, end_time string, daypart string"))
     found = {r.rule_no: (r.usable, r.shadowed_sec) for r in audits.daypart_rule_audit(loaded).collect()}
     assert found == {2: (True, 1_800), 4: (False, 0), 5: (False, 0), 6: (True, 3_601)}
+
+
+def test_missing_lookup_files(spark, tmp_path):
+    path = f"{tmp_path}/names.csv"
+    assert read_lookup_file(spark, path, ["code", "name"], optional=True).columns == ["line", "code", "name"]
+    with pytest.raises(AnalysisException):
+        read_lookup_file(spark, path, ["code", "name"])
+    (tmp_path / "names.csv").write_text("name,code\n,A\n\"\",B\n")
+    assert [tuple(r) for r in read_lookup_file(spark, path, ["code", "name"], optional=True).collect()] == [(1, "A", None), (2, "B", "")]
