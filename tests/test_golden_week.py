@@ -146,7 +146,7 @@ def test_weekly_job_writes_one_csv(spark, job, tmp_path):
     from airlog.plans.storage import run_weekly_job
     from airlog.sinks.files import read_report_csv
 
-    path = run_weekly_job(job.t, job.week, str(tmp_path))
+    path = run_weekly_job(job.t, job.week, str(tmp_path), file_name="report.csv")
     assert (tmp_path / "report.csv").is_file()
     text = (tmp_path / "report.csv").read_text()
     assert text.splitlines()[0].startswith("AirTime,Rank,Market,Station")
