@@ -92,7 +92,7 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, id_column: str = "d
     """How much of each text lies in windows of benchmark items.
 
     Columns: the id, ``n_words``, ``n_hit`` (words inside any occurrence of a window),
-    ``spans`` (the occurrences as word ``start`` and ``length``), ``items`` (sorted ids
+    ``spans`` (the occurrences as word ``start``, one more if the text starts with a gap, and ``length``), ``items`` (sorted ids
     of the items whose windows occur), ``contaminated`` and ``text_hash``.  A NULL or
     empty text has no words and is clean.  Rows that repeat both id and text give one
     row; rows that share only the id give one each.
@@ -134,7 +134,9 @@ def cut_benchmark_spans(docs: DataFrame, benchmark: DataFrame, id_column: str =
     joined = _with_overlap(docs, hits, id_column, text_column, "left")
     text = F.col("row")[text_column]
     pieces = F.regexp_extract_all(text, F.lit(WORD + GAP), F.lit(0))
-    outside = F.filter(pieces, lambda _, i: ~F.exists("spans", lambda s: (i >= s["start"]) & (i < s["start"] + s["length"])))
+    # Spans count the empty string in front of a leading gap.
+    first = F.when(text.rlike("^" + SEPARATOR), 1).otherwise(0)
+    outside = F.filter(pieces, lambda _, i: ~F.exists("spans", lambda s: (i + first >= s["start"]) & (i + first < s["start"] + s["length"])))
     cut = F.concat(F.regexp_extract(text, "^" + GAP, 0), F.array_join(outside, ""))
     new = F.when(F.col("spans").isNull(), text).otherwise(cut)
     return joined.select(*[new.alias(c) if c == text_column else F.col("row")[c].alias(c) for c in docs.columns])

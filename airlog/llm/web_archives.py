@@ -11,10 +11,12 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import io
 import uuid
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -137,7 +139,7 @@ class _Batch:
         return made
 
 
-def _fields(stream: gzip.GzipFile) -> tuple[dict[str, str], int]:
+def _fields(stream: BinaryIO) -> tuple[dict[str, str], int]:
     """Header lines up to the empty one, by lower-case name, and their length in bytes."""
     found, size = {}, 0
     while line := stream.readline():
@@ -149,20 +151,29 @@ def _fields(stream: gzip.GzipFile) -> tuple[dict[str, str], int]:
     return found, size
 
 
+def _name(identifier: str) -> str | None:
+    """A record's identifier without its brackets, and a page's id alone."""
+    return identifier.removeprefix("<").removesuffix(">").removeprefix("urn:page:") or None
+
+
 def _records(stream: gzip.GzipFile, with_data: bool) -> Iterator[dict]:
-    """The chunks of every record of an archive, each with the length and digest of the payload so far."""
+    """The chunks of every page's record in an archive, each with the length and digest of the payload so far."""
     while stream.readline():
         warc, _ = _fields(stream)
-        http, header_bytes = _fields(stream)
-        left = int(warc["content-length"]) - header_bytes
-        stated = warc["warc-payload-digest"].removeprefix("sha1:")
-        row = {"record": warc["warc-record-id"].removeprefix("<urn:page:").removesuffix(">") or None,
-               "url": warc["warc-target-uri"], "record_type": warc["warc-type"]}
+        left = int(warc["content-length"])
+        stated = warc.get("warc-payload-digest", "")
+        stated = stated.removeprefix("sha1:") if stated.startswith("sha1:") else None
+        row = {"record": _name(warc["warc-record-id"]), "url": warc.get("warc-target-uri"), "record_type": warc["warc-type"]}
         if row["record_type"] == "revisit":
-            yield row | {"refers_to": warc["warc-refers-to"].removeprefix("<urn:page:").removesuffix(">") or None,
-                         "chunk": 0, "last": True, "data": None, "payload_bytes": int(http["content-length"]),
-                         "payload_digest": stated, "intact": True}
+            http, _ = _fields(io.BytesIO(stream.read(left)))
+            size = http.get("content-length")
+            yield row | {"refers_to": _name(warc.get("warc-refers-to", "")), "chunk": 0, "last": True, "data": None,
+                         "payload_bytes": int(size) if size else None, "payload_digest": stated, "intact": True}
+        elif row["record_type"] != "response":
+            while left and (data := stream.read(min(left, CHUNK_BYTES))):
+                left -= len(data)
         else:
+            left -= _fields(stream)[1]
             digest, size, chunk = hashlib.sha1(), 0, 0
             while True:
                 data = stream.read(min(left, CHUNK_BYTES))
@@ -171,7 +182,7 @@ def _records(stream: gzip.GzipFile, with_data: bool) -> Iterator[dict]:
                 last = left == 0 or not data
                 value = base64.b32encode(digest.digest()).decode()
                 yield row | {"refers_to": None, "chunk": chunk, "last": last, "data": data if with_data else None,
-                             "payload_bytes": size, "payload_digest": value, "intact": (left == 0 and value == stated) if last else None}
+                             "payload_bytes": size, "payload_digest": value, "intact": (left == 0 and stated in (None, value)) if last else None}
                 if last:
                     break
                 chunk += 1
@@ -184,7 +195,9 @@ def read_archives(files: DataFrame, with_data: bool = True) -> DataFrame:
     Columns: ``record`` and ``refers_to`` (page ids as text), ``url``, ``record_type``,
     ``chunk`` and ``last``, ``data`` (NULL for revisits and without ``with_data``), and
     ``payload_bytes`` and ``payload_digest`` up to and including the chunk.  The last
-    chunk also tells whether the digest is the one in the record's header (``intact``).
+    chunk also tells whether the payload is complete and has the digest in the record's
+    header, if there is one (``intact``).  Records that are no pages, such as
+    ``warcinfo``, are passed over; a revisit may leave its payload's size open.
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -48,3 +48,11 @@ def test_empty_tables(spark: SparkSession):
     docs = spark.createDataFrame([(1, "a text")], "doc_id int, text string")
     assert decontamination.drop_contaminated(docs, none).count() == 1
     assert decontamination.drop_contaminated(none, none).count() == 0
+
+
+def test_spans_are_cut_where_they_stand(spark: SparkSession):
+    item = " ".join(f"item{i}" for i in range(13))
+    texts = {1: f'"Before {item}, after."', 2: f"Before {item}, after.", 3: f"- {item}", 4: item, 5: "\n\nclean text\n"}
+    items = spark.createDataFrame([(1, item)], "item_id int, text string")
+    cut = decontamination.cut_benchmark_spans(spark.createDataFrame(list(texts.items()), "doc_id int, text string"), items)
+    assert {r.doc_id: r.text for r in cut.collect()} == {1: '"Before after."', 2: "Before after.", 3: "- ", 4: "", 5: texts[5]}

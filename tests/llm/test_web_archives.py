@@ -1,6 +1,7 @@
 """Pages survive the way into archives and back, chunk by chunk."""
 
 import base64
+import gzip
 import hashlib
 
 from pyspark.sql import SparkSession
@@ -35,3 +36,17 @@ def test_round_trip(spark: SparkSession, monkeypatch):
 def test_an_empty_table_gives_no_archive(spark: SparkSession):
     none = spark.createDataFrame([], "page_id int, url string, html string")
     assert web_archives.read_archives(web_archives.write_archives(none)).count() == 0
+
+
+def test_archives_of_other_writers(spark: SparkSession, tmp_path):
+    """A made-up archive with a description of itself, a page without a digest, and a revisit without headers."""
+    http = b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n<p>page</p>"
+    records = [("warcinfo", "", b"software: x\r\n\r\nmore"), ("response", "WARC-Target-URI: http://a/\r\n", http), ("request", "", b"GET / HTTP/1.1\r\n\r\n"),
+               ("revisit", "WARC-Refers-To: <urn:uuid:1>\r\nWARC-Payload-Digest: sha1:ABC\r\n", b""), ("response", "WARC-Payload-Digest: sha1:ABC\r\n", http)]
+    with gzip.open(tmp_path / "other.warc.gz", "wb") as file:
+        for i, (kind, headers, block) in enumerate(records):
+            file.write(f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:uuid:{i}>\r\n{headers}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n")
+    files = spark.createDataFrame([(f"file://{tmp_path}/other.warc.gz",)], "path string")
+    found = {r.record: r for r in web_archives.read_archives(files).collect()}
+    assert {i: (r.record_type, r.refers_to, r.data and bytes(r.data), r.intact) for i, r in found.items()} == {
+        "urn:uuid:1": ("response", None, b"<p>page</p>", True), "urn:uuid:3": ("revisit", "urn:uuid:1", None, True), "urn:uuid:4": ("response", None, b"<p>page</p>", False)}
