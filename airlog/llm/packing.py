@@ -102,7 +102,7 @@ def pack_block(doc_ids: pa.Array, tokens: np.ndarray, offsets: np.ndarray, lengt
     within = np.arange(len(flat)) - np.repeat(ends[:-1], sizes)
     cell = np.repeat(sequence * length + before, sizes) + within
     ids = np.full((len(first), length), padding, dtype="<i4")
-    positions = np.zeros((len(first), length), dtype="<u2")
+    positions = np.zeros((len(first), length), dtype="<u2" if length <= 65_536 else "<u4")
     ids.ravel()[cell], positions.ravel()[cell] = flat, within
 
     bounds = pa.array(np.append(first, len(sequence)), pa.int32())
@@ -136,7 +136,8 @@ def pack_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
     """Encode the texts of ``docs`` and pack their tokens into sequences of ``length`` tokens.
 
     Each row is one row of the id matrix.  ``ids`` holds ``length`` little-endian 32-bit
-    integers and ``positions`` as many 16-bit ones, which start at 0 in every segment;
+    integers and ``positions`` as many 16-bit ones, which start at 0 in every segment
+    (32-bit ones if ``length`` is above 65,536);
     ``padding`` fills the rest of the ids.  ``cumulative_lengths`` has the segment bounds
     after a 0.  ``doc_ids`` and ``doc_starts`` tell where each segment comes from, so the
     documents can be put together again.  Only documents longer than a sequence are cut.

@@ -63,3 +63,10 @@ def test_texts_can_be_decoded_again(spark: SparkSession):
 
 def test_an_empty_table_gives_no_sequence(spark: SparkSession):
     assert packing.pack_texts(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
+
+
+def test_positions_of_very_long_sequences(spark: SparkSession):
+    docs = spark.createDataFrame([(1, " a b" * 50_000)], "doc_id int, text string")
+    (row,) = packing.pack_texts(docs, length=131_072).collect()
+    n = row.cumulative_lengths[-1]
+    assert n == 100_000 and np.array_equal(np.frombuffer(row.positions, "<u4")[:n], np.arange(n))
