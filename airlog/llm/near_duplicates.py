@@ -7,8 +7,8 @@ every order, a text is compared with the neighbours that share its longest prefi
 a crowded region that prefix is deep, in a sparse one it is short.  Each region also
 has hubs, the members that most others resemble, with which all its members are
 compared.  Candidates are confirmed on their full sets, and links are followed to
-connected components.  Where a region still holds several components, all its members
-of different components are then compared, so that no link within a region is lost.
+connected components.  Where a region still holds several components, a join on the
+rarest shingles of its members finds all links between them, so that none is lost.
 """
 
 from __future__ import annotations
@@ -34,8 +34,10 @@ MISS = 1e-4
 NEIGHBOURS = 2
 #: Members of a region that all others in it are compared with.
 HUBS = 2
-#: Shingles of a region's members that one task compares with as many others.
-CELL_SHINGLES = 2_000_000
+#: Texts with a common rare shingle that are joined together; more are dealt into parts.
+PART_MEMBERS = 1_000
+#: Bits of a shingle's hash under which it is counted to tell how rare it is.
+FREQUENCY_BITS = 18
 #: Signature values by which an order sorts.
 ORDER_VALUES = 24
 #: Shingles whose signatures are computed together; bounds the memory of a task.
@@ -166,76 +168,92 @@ def _candidates(classes: DataFrame, members: DataFrame, percent: int) -> DataFra
     return reduce(DataFrame.unionByName, spokes, neighbours).where("node != parent").distinct()
 
 
-def _joining_links(cell: pa.Table, percent: int) -> list[tuple[int, int]]:
-    """Links between the components of a cell's members, as many as it takes to join those that belong together."""
-    cell = cell.combine_chunks()
-    member, component, main = (cell.column(c).to_numpy() for c in ("member", "component", "main"))
-    sets = cell.column("shingles").chunk(0)
-    sizes, ends = np.diff(sets.offsets.to_numpy()), np.cumsum(np.diff(sets.offsets.to_numpy()))
-    flat = sets.flatten().to_numpy()
-    targets = cell.column("target").to_numpy()
-    owner = np.repeat(np.arange(len(member)), sizes)
-    held = targets[owner]
-    order = np.argsort(flat[held], kind="stable")
-    keys, owners = flat[held][order], owner[held][order]
-
-    joined: dict[int, int] = {}
-
-    def root(c: int) -> int:
-        while c in joined:
-            c = joined[c]
-        return c
-
-    links = []
-    for query in np.flatnonzero(cell.column("query").to_numpy()):
-        # Members that have joined the main component are compared by those that have not.
-        if root(int(component[query])) == root(int(main[query])):
-            continue
-        own = flat[ends[query] - sizes[query]:ends[query]]
-        first = np.searchsorted(keys, own)
-        hits = np.searchsorted(keys, own, side="right") - first
-        at = np.arange(hits.sum()) + np.repeat(first - np.cumsum(hits) + hits, hits)
-        common = np.bincount(owners[at], minlength=len(member))
-        alike = np.flatnonzero((common * 100 >= percent * (sizes[query] + sizes - common)) & (component != component[query]))
-        for other in alike:
-            a, b = root(int(component[query])), root(int(component[other]))
-            if a != b:
-                joined[max(a, b)] = min(a, b)
-                links.append((int(max(member[query], member[other])), int(min(member[query], member[other]))))
-    return links
-
-
-def _remaining_links(classes: DataFrame, members: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links between different ``groups`` within a region, from comparing all its members.
-
-    Every member outside the region's largest group is compared with all members.  Both
-    sides are dealt into parts of bounded size, and each pair of parts is one cell.
+def _linked(common: Column, sizes: Column, percent: int) -> Column:
+    """Whether two sets with ``common`` shingles and ``sizes`` in total are similar enough."""
+    return common * (100 + percent) >= percent * sizes
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose full sets are similar enough."""
+    both = (pairs.join(sets.select(F.col("id").alias("node"), F.col("shingles").alias("a")), "node")
+            .join(sets.select(F.col("id").alias("parent"), F.col("shingles").alias("b")), "parent"))
+    return both.where(_linked(F.size(F.array_intersect("a", "b")), F.size("a") + F.size("b"), percent)).select("node", "parent")
+
+
+def _bucket(shingles: np.ndarray) -> np.ndarray:
+    return (shingles.view(np.uint64) >> np.uint64(64 - FREQUENCY_BITS)).astype(np.int64)
+
+
+def _count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(1 << FREQUENCY_BITS, dtype=np.int64)
+    for batch in batches:
+        counts += np.bincount(_bucket(batch.column("shingles").flatten().to_numpy()), minlength=len(counts))
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["bucket", "seen"])
+
+
+def _rarest(sets: DataFrame, percent: int) -> Column:
+    """The rarest ``shingles`` of a set, rarest first: so many that every similar set has one of them.
+
+    Rarity is taken from counts of hash buckets, a table of fixed size.  It only has to
+    order all shingles alike; how exact it is decides the speed, not the result.
+    """
+    seen = sets.select("shingles").mapInArrow(_count_buckets, "bucket bigint, seen bigint").groupBy("bucket").agg(F.sum("seen").alias("seen")).toArrow()
+    table = np.zeros(1 << FREQUENCY_BITS, dtype=np.int64)
+    table[seen.column("bucket").to_numpy()] = seen.column("seen").to_numpy()
+    counts = sets.sparkSession.sparkContext.broadcast(table)
+
+    @F.arrow_udf("array<bigint>")
+    def rarest(column: pa.Array) -> pa.Array:
+        found = []
+        for row in column:
+            shingles = row.values.to_numpy()
+            order = np.lexsort((shingles, counts.value[_bucket(shingles)]))
+            found.append(shingles[order[:len(shingles) + percent * -len(shingles) // 100 + 1]] if len(shingles) else shingles)
+        return pa.array(found, pa.list_(pa.int64()))
+
+    return rarest("shingles")
+
+
+def _remaining_links(members: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All links between different ``groups`` that share a region, by a join on their rarest shingles.
+
+    Two similar sets have a common shingle so early in the order of rarity that enough
+    others can follow it in both.  Texts of one template share their frequent shingles,
+    which come too late for that, so they only meet where their own words agree.
     """
     grouped = (members.where(F.col("members") > NEIGHBOURS + 1).select("region", "member")
-               .join(classes.select("member", "n_shingles"), "member")
                .join(groups.select(F.col("node").alias("member"), "parent"), "member", "left")
-               .select("region", "member", "n_shingles", F.coalesce("parent", "member").alias("component")))
-    sizes = grouped.groupBy("region", "component").agg(F.count(F.lit(1)).alias("size"), F.sum("n_shingles").alias("volume"))
-    largest = F.max(F.struct("size", "component", "volume"))
-    still_open = (sizes.groupBy("region").agg(largest.alias("largest"), F.sum("volume").alias("volume"), F.count(F.lit(1)).alias("groups"))
-                  .where("groups > 1").select(
-                      "region", F.col("largest.component").alias("main"), F.ceil(F.col("volume") / CELL_SHINGLES).alias("rows"),
-                      F.ceil((F.col("volume") - F.col("largest.volume")) / CELL_SHINGLES).alias("columns")))
-    stray = F.col("component") != F.col("main")
-    row, column = F.pmod(F.xxhash64("member"), F.col("rows")), F.pmod(F.xxhash64("member", F.lit(1)), F.col("columns"))
-    as_target = F.transform(F.sequence(F.lit(0).cast("bigint"), F.col("columns") - 1), lambda c: F.struct(row.alias("row"), c.alias("column")))
-    as_query = F.transform(F.sequence(F.lit(0).cast("bigint"), F.col("rows") - 1), lambda r: F.struct(r.alias("row"), column.alias("column")))
-    cells = (grouped.join(still_open, "region")
-             .withColumn("cell", F.explode(F.when(stray, F.array_union(as_target, as_query)).otherwise(as_target)))
-             .select("region", "cell", "member", "component", "main", (F.col("cell.row") == row).alias("target"),
-                     (stray & (F.col("cell.column") == column)).alias("query")))
-
-    def compare(cell: pa.Table) -> pa.Table:
-        links = _joining_links(cell, percent)
-        return pa.table({"node": pa.array([a for a, _ in links], pa.int64()), "parent": pa.array([b for _, b in links], pa.int64())})
-
-    return (cells.join(sets.withColumnRenamed("id", "member"), "member").groupBy("region", "cell")
-            .applyInArrow(compare, "node bigint, parent bigint").distinct())
+               .select("region", "member", F.coalesce("parent", "member").alias("component")))
+    mixed = stored(grouped.groupBy("region").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b").select("region"), "mixed")
+    unsettled = stored(grouped.join(broadcast_if_short(mixed), "region", "left_semi").select(F.col("member").alias("id"), "component").distinct(), "unsettled")
+    sets = sets.join(broadcast_if_short(unsettled), "id")
+    rare = stored(sets.select("id", "component", F.size("shingles").alias("n"), _rarest(sets, percent).alias("rare")), "rare")
+
+    entries = rare.select("id", "component", "n", F.posexplode("rare").alias("at", "shingle")).withColumn("left", F.col("n") - F.col("at"))
+    early = _linked(F.col("left"), 2 * F.col("n"), percent)
+    of_group = entries.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("size"), F.count_if(early).alias("early"))
+    # Members of a shingle's largest group need no comparison with each other.
+    shared = stored(of_group.groupBy("shingle").agg(
+        F.max(F.struct("size", "component"))["component"].alias("main"), F.ceil(F.sum("size") / PART_MEMBERS).alias("parts"),
+        F.count(F.lit(1)).alias("groups"), F.sum("early").alias("early")).where("groups > 1 AND early > 0").select("shingle", "main", "parts"), "shared")
+    meeting = entries.join(broadcast_if_short(shared), "shingle").select("shingle", "id", "component", "n", "left", "main", "parts")
+    every_part = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1))
+    a = meeting.where("component != main").withColumn("part", every_part).alias("a")
+    b = meeting.withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts"))).alias("b")
+    enough_follow = _linked(F.least("a.left", "b.left"), F.col("a.n") + F.col("b.n"), percent)
+    pairs = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.part") == F.col("b.part"))
+                   & (F.col("a.component") != F.col("b.component")) & enough_follow).select(
+        F.greatest("a.id", "b.id").alias("node"), F.least("a.id", "b.id").alias("parent")).distinct()
+
+    # What the rare shingles have in common bounds what the whole sets can have.
+    def side(name: str) -> DataFrame:
+        return rare.select(F.col("id").alias(name), F.struct("n", "rare", (F.col("n") - F.size("rare")).alias("rest")).alias(name + "_set"))
+
+    x, y = F.col("node_set"), F.col("parent_set")
+    most = F.size(F.array_intersect(x["rare"], y["rare"])) + F.greatest(x["rest"], y["rest"])
+    likely = pairs.join(side("node"), "node").join(side("parent"), "parent").where(_linked(most, x["n"] + y["n"], percent)).select("node", "parent")
+    return _confirmed(stored(likely, "candidates"), sets, percent)
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", *,
@@ -257,13 +275,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     compared = pairs.select(F.col("node").alias("id")).union(pairs.select("parent")).distinct()
     sets = stored(rows.join(broadcast_if_short(compared), "id", "left_semi").select("id", _shingles(F.col("text"), words).alias("shingles")), "shingles")
-    both = (pairs.join(sets.select(F.col("id").alias("node"), F.col("shingles").alias("a")), "node")
-            .join(sets.select(F.col("id").alias("parent"), F.col("shingles").alias("b")), "parent"))
-    common = F.size(F.array_intersect("a", "b"))
-    links = both.where(common * 100 >= percent * (F.size("a") + F.size("b") - common)).select("node", "parent").distinct()
-
-    groups = connected_components(stored(links, "links"))
-    groups = connected_components(groups.unionByName(stored(_remaining_links(classes, members, groups, sets, percent), "links")))
+    groups = connected_components(stored(_confirmed(pairs, sets, percent), "links"))
+    groups = connected_components(groups.unionByName(stored(_remaining_links(members, groups, sets, percent), "links")))
     of_class = (classes.join(groups, F.col("member") == F.col("node"), "left")
                 .select("set_digest", F.coalesce("parent", "member").alias("smallest")))
     component = F.coalesce("smallest", "id")

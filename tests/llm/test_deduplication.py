@@ -71,10 +71,10 @@ def test_near_duplicates_equal_a_comparison_of_all_pairs(spark: SparkSession):
     assert {r.doc_id for r in kept} == set(expected.values()) and isinstance(kept[0], Row) and kept[0].member == "clash"
 
 
-@pytest.mark.parametrize("cell_shingles", [near_duplicates.CELL_SHINGLES, 20_000])
-def test_near_duplicates_among_texts_of_one_template(spark: SparkSession, monkeypatch, cell_shingles: int):
+@pytest.mark.parametrize("part_members", [near_duplicates.PART_MEMBERS, 7])
+def test_near_duplicates_among_texts_of_one_template(spark: SparkSession, monkeypatch, part_members: int):
     """Made-up form letters, which all share most of their text, so that regions are crowded with different texts."""
-    monkeypatch.setattr(near_duplicates, "CELL_SHINGLES", cell_shingles)
+    monkeypatch.setattr(near_duplicates, "PART_MEMBERS", part_members)
     rng = random.Random(5)
     letter = [f"w{i}" for i in range(200)]
     rows = []
