@@ -1,9 +1,9 @@
 """Removal of benchmark passages from training texts.
 
-Every benchmark item is cut into windows of consecutive words.  The windows form a
-broadcast hash table under their longest word.  Training texts are scanned word by
-word against the set of those longest words; at a hit, the words around it are looked
-up in the table and compared with its windows in full.
+Every benchmark item is cut into windows of consecutive words, which form a broadcast
+hash table.  Training texts are scanned word by word for the longest words of windows;
+around such a word, every run of words that could be a window is looked up in the
+table by its hash and compared in full.
 Words are runs of digits, ASCII letters (in either case) and non-ASCII characters.
 """
 
@@ -67,12 +67,16 @@ def _occurrences(texts: DataFrame, windows: DataFrame) -> DataFrame:
     places = F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda i: F.lower(F.get("words", i)).isin(anchors))
     words = (texts.select("id", "hash", _count(F.col("words")).alias("n_words"), "words", places.alias("places"))
              .select("id", "hash", "n_words", "words", F.explode_outer("places").alias("at")))
-    around = F.slice("words", F.greatest(F.col("at") - F.col("offset"), F.lit(0)) + 1, F.col("length"))
-    equal = (F.lower(F.array_join(around, " ")) == F.lower("gram")) & (
-        F.translate(F.array_join(around, " "), UPPER, LOWER) == F.col("gram"))
-    same_anchor = F.lower(F.get("words", F.col("at"))) == F.col("anchor")
-    return (words.join(F.broadcast(windows), same_anchor & (F.col("at") >= F.col("offset")) & equal, "left")
-            .select("id", "hash", "n_words", (F.col("at") - F.col("offset")).alias("start"), "length", "items"))
+    # A word that many windows share still has few places in them: at most one for each place and length.
+    places_in_window = windows.groupBy("anchor").agg(F.collect_set(F.struct("offset", "length")).alias("fits"))
+    runs = (words.join(F.broadcast(places_in_window), F.lower(F.get("words", F.col("at"))) == F.col("anchor"), "left")
+            .select("id", "hash", "n_words", "words", "at", F.explode_outer("fits").alias("fit"))
+            .withColumn("start", F.col("at") - F.col("fit.offset")))
+    run = F.when(F.col("start") >= 0, F.translate(F.array_join(F.slice("words", F.greatest("start", F.lit(0)) + 1, F.col("fit.length")), " "), UPPER, LOWER))
+    table = F.broadcast(windows.select(F.xxhash64("gram").alias("key"), "gram", F.col("offset").alias("window_offset"), "length", "items"))
+    return (runs.select("id", "hash", "n_words", "start", "fit", run.alias("run"))
+            .join(table, (F.xxhash64("run") == F.col("key")) & (F.col("run") == F.col("gram")) & (F.col("fit.offset") == F.col("window_offset")), "left")
+            .select("id", "hash", "n_words", "start", "length", "items"))
 
 
 def _covered(spans: Column) -> Column:

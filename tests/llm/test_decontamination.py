@@ -56,3 +56,17 @@ def test_spans_are_cut_where_they_stand(spark: SparkSession):
     items = spark.createDataFrame([(1, item)], "item_id int, text string")
     cut = decontamination.cut_benchmark_spans(spark.createDataFrame(list(texts.items()), "doc_id int, text string"), items)
     assert {r.doc_id: r.text for r in cut.collect()} == {1: '"Before after."', 2: "Before after.", 3: "- ", 4: "", 5: texts[5]}
+
+
+def test_windows_with_one_longest_word(spark: SparkSession):
+    """Made-up items that all hold the same longest word, at different places."""
+    rng = random.Random(3)
+    items = []
+    for i in range(300):
+        words = [f"w{rng.randrange(10_000)}" for _ in range(13)]
+        words[i % 13] = "incomprehensibilities"
+        items.append((i, " ".join(words)))
+    docs = [(i, f"intro {text} {items[i - 1][1][:40]}") for i, text in items]
+    found = decontamination.benchmark_overlap(
+        spark.createDataFrame(docs, "doc_id int, text string"), spark.createDataFrame(items, "item_id int, text string")).collect()
+    assert {r.doc_id: (r.n_hit, r["items"]) for r in found} == {i: (13, [str(i)]) for i, _ in items}
