@@ -5,7 +5,8 @@ order and language.  Its counts are gathered from all trusted text, and joins be
 counts, contexts and lower orders turn them into probabilities.  Texts are scored
 against one shard of the model at a time; a document's shares from all shards add up.
 Per language, documents above a high quantile of the trusted text's perplexity are
-of low quality.
+of low quality.  For that quantile, trusted texts are scored by models that have not
+seen them.
 
 A gram of up to four UTF-16 units is one 64-bit integer, its last unit lowest.
 """
@@ -14,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +33,10 @@ SHARD_ENTRIES = 4_000_000
 BLOCK_CHARS = 2_000_000
 #: Share of the trusted text of a language that is within the limit.
 QUANTILE = 0.995
-#: Perplexity above the quantile that is still accepted, as unseen text is less expected than text the model knows.
-MARGIN = 1.4
+#: Parts of the trusted text, each scored by a model of the others to find the limit.
+FOLDS = 2
+#: Standard errors that are added to the quantile, so that a language with few trusted texts does not lose good ones by chance.
+STANDARD_ERRORS = 3
 #: Characters of average trusted text that are added to every document, so that very short ones are not judged by chance.
 PRIOR_CHARS = 100
 
@@ -193,13 +197,20 @@ def quality(docs: DataFrame, trusted_ids: DataFrame, id_column: str = "doc_id",
     """
     trusted_ids = broadcast_if_short(trusted_ids.select(F.col(id_column).alias("id")).distinct())
     trusted = docs.join(trusted_ids, F.col(id_column) == F.col("id"), "left_semi")
-    scores = stored(score(docs, train(trusted, lang_column, text_column), id_column, lang_column, text_column), "scores")
-    known = scores.where("units > 0").join(trusted_ids, "id", "left_semi")
-    means = broadcast_if_short(known.groupBy("lang").agg((F.sum("log_p") / F.sum("units")).alias("mean")))
-    perplexity = F.exp(-(F.col("log_p") + PRIOR_CHARS * F.col("mean")) / (F.col("units") + PRIOR_CHARS))
-    limits = known.join(means, "lang").groupBy("lang").agg(
-        F.first("mean").alias("mean"), (MARGIN * F.percentile_approx(perplexity, QUANTILE, 10_000)).alias("limit"))
-    own = F.when(F.col("units") > 0, perplexity)
+    columns = id_column, lang_column, text_column
+    scores = stored(score(docs, train(trusted, lang_column, text_column), *columns), "scores")
+
+    # Copies of a text are in the same fold.
+    fold = F.pmod(F.xxhash64(text_column), F.lit(FOLDS))
+    unseen = stored(reduce(DataFrame.unionByName, [
+        score(trusted.where(fold == k), train(trusted.where(fold != k), lang_column, text_column), *columns) for k in range(FOLDS)]), "unseen").where("units > 0")
+    means = broadcast_if_short(unseen.groupBy("lang").agg((F.sum("log_p") / F.sum("units")).alias("mean")))
+    surprise = -(F.col("log_p") + PRIOR_CHARS * F.col("mean")) / (F.col("units") + PRIOR_CHARS)
+    # The standard error of a quantile of normally distributed values.
+    error = F.stddev_pop(surprise) * ((1 + NormalDist().inv_cdf(QUANTILE) ** 2 / 2) / F.count(F.lit(1))) ** 0.5
+    limits = unseen.join(means, "lang").groupBy("lang").agg(
+        F.first("mean").alias("mean"), F.exp(F.percentile_approx(surprise, QUANTILE, 10_000) + STANDARD_ERRORS * error).alias("limit"))
+    own = F.when(F.col("units") > 0, F.exp(surprise))
     return scores.join(broadcast_if_short(limits), "lang", "left").select(
         F.col("id").alias(id_column), "lang", "text_hash", own.alias("perplexity"), "limit", F.coalesce(own <= F.col("limit"), F.lit(True)).alias("good"))
 

@@ -72,6 +72,16 @@ def test_only_bad_documents_go(spark: SparkSession):
     assert sorted(map(str, kept.collect())) == sorted(str(r) for r in docs.collect() if r.doc_id != 100)
 
 
+def test_a_repeated_word_is_of_low_quality(spark: SparkSession):
+    """Its letters are those of trusted text, so only a limit close to that of unseen trusted text tells it apart."""
+    rng = random.Random(2)
+    rows = [(i, _prose(rng, rng.randint(40, 80))) for i in range(400)] + [(1000, "the " * 100), (1001, "was " * 300)]
+    docs = spark.createDataFrame([(i, text, "en") for i, text in rows], "doc_id int, text string, lang string")
+    found = perplexity.quality(docs, docs.where("doc_id < 200")).collect()
+    rejected = {r.doc_id for r in found if not r.good}
+    assert rejected >= {1000, 1001} and len(rejected) <= 4
+
+
 def test_empty_tables(spark: SparkSession):
     docs = spark.createDataFrame([(1, "text", "en")], "doc_id int, text string, lang string")
     none = docs.where("false")
