@@ -2,17 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from airlog.session import stored
 
-from airlog.session import new_work_dir
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet below the shared work folder and read it back.
-
-    The written table cuts the lineage: later jobs read it instead of recomputing
-    it, also after the loss of an executor.
-    """
-    path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["stored"]
