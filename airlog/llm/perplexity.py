@@ -2,8 +2,9 @@
 
 The model is an interpolated Kneser-Ney model of characters with three discounts per
 order and language.  Its counts are gathered from all trusted text, and joins between
-counts, contexts and lower orders turn them into probabilities.  Texts are scored
-against one shard of the model at a time; a document's shares from all shards add up.
+counts, contexts and lower orders turn them into probabilities.  Tasks write the model in
+shards to the shared folder.  Texts are scored against one shard at a time, which the
+scoring task reads from there; a document's shares from all shards add up.
 Per language, documents above a high quantile of the trusted text's perplexity are
 of low quality.  For that quantile, trusted texts are scored by models that have not
 seen them.
@@ -13,6 +14,7 @@ A gram of up to four UTF-16 units is one 64-bit integer, its last unit lowest.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from functools import reduce
 from statistics import NormalDist
@@ -23,11 +25,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airlog.llm.joins import broadcast_if_short
+from airlog.llm.shared_files import create, read
 from airlog.llm.storage import stored
+from airlog.session import new_work_dir
 
 ORDER = 4
 UNIT_BITS = 16
-#: Entries of the model that are broadcast at once.
+#: Entries of the model that a scoring task holds at once.
 SHARD_ENTRIES = 4_000_000
 #: Characters whose grams are counted or scored together; bounds the memory of a task.
 BLOCK_CHARS = 2_000_000
@@ -120,28 +124,56 @@ def train(trusted: DataFrame, lang_column: str = "lang", text_column: str = "tex
     return stored(reduce(DataFrame.unionByName, parts), "language-model")
 
 
-def _sorted_tables(entries: pa.Table) -> dict[tuple, tuple[np.ndarray, np.ndarray]]:
-    """Grams and values by language, kind and length, sorted by gram."""
-    tables = {}
-    for key, part in entries.to_pandas().groupby(["lang", "kind", "length"]):
-        grams = part["gram"].to_numpy().view(np.uint64)
+def _write_tables(model: DataFrame, shards: int) -> dict[tuple, str]:
+    """Write the model below the shared work folder, grams and values sorted by gram; the files' addresses by shard, language, kind and length."""
+    folder = new_work_dir(model.sparkSession, "language-model-tables")
+
+    def write(key: tuple, entries: pa.Table) -> pa.Table:
+        grams, values = entries["gram"].to_numpy().view(np.uint64), entries["value"].to_numpy()
         order = np.argsort(grams)
-        tables[key] = grams[order], part["value"].to_numpy(dtype=np.float64)[order]
-    return tables
+        # A repeated attempt of a task writes a file of its own; only the successful one is listed.
+        address = f"{folder}/{uuid.uuid4().hex}"
+        with create(address) as file:
+            file.write(grams[order].tobytes() + values[order].tobytes())
+        return pa.table([pa.array([part.as_py()], part.type) for part in key] + [pa.array([address])], names=["shard", "lang", "kind", "length", "address"])
+
+    every = F.sequence(F.lit(0).cast("bigint"), F.lit(shards - 1).cast("bigint"))
+    entries = model.withColumn("shard", F.explode(F.when(F.col("unit").isNull(), every).otherwise(F.array(F.col("unit") % shards)))).drop("unit")
+    files = entries.groupBy("shard", "lang", "kind", "length").applyInArrow(write, "shard bigint, lang string, kind string, length int, address string")
+    return {(r.shard, r.lang, r.kind, r.length): r.address for r in stored(files, "language-model-files").collect()}
+
+
+class Tables(dict):
+    """Sorted grams and values by language, kind and length, each read when it is first needed."""
+
+    def __init__(self, addresses: dict[tuple, str]):
+        super().__init__()
+        self.addresses = addresses
+
+    def __contains__(self, key: object) -> bool:
+        return key in self.addresses
+
+    def __missing__(self, key: tuple) -> tuple[np.ndarray, np.ndarray]:
+        with read(self.addresses[key]) as file:
+            data = file.read()
+        self[key] = np.frombuffer(data, np.uint64, len(data) // 16), np.frombuffer(data, np.float64, offset=len(data) // 2)
+        return self[key]
 
 
 class Shard:
     """The part of a model for contexts that end in certain units."""
 
-    def __init__(self, tables: dict[tuple, tuple[np.ndarray, np.ndarray]], number: int, shards: int):
+    def __init__(self, tables: Tables, number: int, shards: int):
         self.tables, self.number, self.shards = tables, np.uint64(number), np.uint64(shards)
 
     def _look_up(self, lang: str, kind: str, length: int, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which grams the shard has, and their values, 0 for the others."""
-        keys, values = self.tables.get((lang, kind, length), (np.zeros(1, dtype=np.uint64), np.zeros(1)))
+        if (lang, kind, length) not in self.tables:
+            return np.zeros(len(grams), dtype=bool), np.zeros(len(grams))
+        keys, values = self.tables[lang, kind, length]
         wanted = grams & np.uint64((1 << UNIT_BITS * length) - 1)
         at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-        found = (keys[at] == wanted) & ((lang, kind, length) in self.tables)
+        found = keys[at] == wanted
         return found, np.where(found, values[at], 0.0)
 
     def score(self, lang: str, text: str) -> tuple[int, float]:
@@ -167,24 +199,26 @@ def score(docs: DataFrame, model: DataFrame, id_column: str = "doc_id", lang_col
     language and text give one row.  Empty and NULL texts, and languages that the model
     lacks, have no units.
     """
-    spark = docs.sparkSession
     rows = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(lang_column), F.lit("")).alias("lang"),
                        F.xxhash64(text_column).alias("text_hash"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     shards = max(1, -(-model.count() // SHARD_ENTRIES))
-
-    def scores(number: int) -> DataFrame:
-        own = model.where(F.col("unit").isNull() | (F.col("unit") % shards == number)).drop("unit")
-        tables = spark.sparkContext.broadcast(_sorted_tables(own.toArrow()))
-
-        @F.arrow_udf("struct<units:bigint,log_p:double>")
-        def of(langs: pa.Array, texts: pa.Array) -> pa.Array:
-            shard = Shard(tables.value, number, shards)
-            units, sums = zip(*(shard.score(lang.as_py(), text.as_py()) for lang, text in zip(langs, texts)))
-            return pa.StructArray.from_arrays([pa.array(units, pa.int64()), pa.array(sums, pa.float64())], names=["units", "log_p"])
-
-        return rows.select("id", "lang", "text_hash", of("lang", "text").alias("s")).select("id", "lang", "text_hash", "s.*")
-
-    parts = reduce(DataFrame.unionByName, map(scores, range(shards)))
+    addresses = _write_tables(model, shards)
+
+    @F.arrow_udf("struct<units:bigint,log_p:double>")
+    def scored(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        loaded = None
+        for langs, texts in batches:
+            units, sums = np.zeros(len(texts), dtype=np.int64), np.zeros(len(texts))
+            for number in range(shards):
+                if loaded is None or loaded.number != number:
+                    loaded = Shard(Tables({tuple(key): address for (shard, *key), address in addresses.items() if shard == number}), number, shards)
+                for row, (lang, text) in enumerate(zip(langs, texts)):
+                    size, log_p = loaded.score(lang.as_py(), text.as_py())
+                    units[row] += size
+                    sums[row] += log_p
+            yield pa.StructArray.from_arrays([pa.array(units), pa.array(sums)], names=["units", "log_p"])
+
+    parts = rows.select("id", "lang", "text_hash", scored("lang", "text").alias("s")).select("id", "lang", "text_hash", "s.*")
     return parts.groupBy("id", "lang", "text_hash").agg(F.sum("units").alias("units"), F.sum("log_p").alias("log_p"))
 
 
@@ -197,13 +231,21 @@ def quality(docs: DataFrame, trusted_ids: DataFrame, id_column: str = "doc_id",
     """
     trusted_ids = broadcast_if_short(trusted_ids.select(F.col(id_column).alias("id")).distinct())
     trusted = docs.join(trusted_ids, F.col(id_column) == F.col("id"), "left_semi")
-    columns = id_column, lang_column, text_column
-    scores = stored(score(docs, train(trusted, lang_column, text_column), *columns), "scores")
 
+    def language(left_out: Column) -> Column:
+        return F.concat(left_out.cast("string"), F.lit(":"), F.coalesce(F.col(lang_column), F.lit("")))
+
+    # The model of all trusted text and those that leave out a fold are trained together, as if they were of different languages.
     # Copies of a text are in the same fold.
-    fold = F.pmod(F.xxhash64(text_column), F.lit(FOLDS))
-    unseen = stored(reduce(DataFrame.unionByName, [
-        score(trusted.where(fold == k), train(trusted.where(fold != k), lang_column, text_column), *columns) for k in range(FOLDS)]), "unseen").where("units > 0")
+    fold, nothing = F.pmod(F.xxhash64(text_column), F.lit(FOLDS)), F.lit(FOLDS)
+    models = F.transform(F.filter(F.sequence(F.lit(0), nothing), lambda left_out: left_out != fold), language)
+    model = train(trusted.select(F.explode(models).alias("lang"), F.col(text_column).alias("text")))
+    rows = [table.select(F.col(id_column).alias("id"), language(left_out).alias("lang"), F.col(text_column).alias("text"))
+            for table, left_out in ((docs, nothing), (trusted, fold))]
+    scored = stored(score(rows[0].unionByName(rows[1]), model, "id"), "scores")
+    left_out, name = F.substring_index("lang", ":", 1).cast("int"), F.expr("substring(lang, instr(lang, ':') + 1)")
+    scores = scored.where(left_out == nothing).withColumn("lang", name)
+    unseen = scored.where((left_out != nothing) & (F.col("units") > 0)).withColumn("lang", name)
     means = broadcast_if_short(unseen.groupBy("lang").agg((F.sum("log_p") / F.sum("units")).alias("mean")))
     surprise = -(F.col("log_p") + PRIOR_CHARS * F.col("mean")) / (F.col("units") + PRIOR_CHARS)
     # The standard error of a quantile of normally distributed values.

@@ -87,3 +87,16 @@ def test_empty_tables(spark: SparkSession):
     none = docs.where("false")
     assert perplexity.drop_low_quality(none, none).count() == 0
     assert perplexity.drop_low_quality(docs, none).count() == 1
+
+
+def test_the_model_does_not_pass_through_the_driver(spark: SparkSession, monkeypatch):
+    """It grows with the trusted text, so tasks hand it on by the shared folder."""
+    model = perplexity.train(spark.createDataFrame([("en", "the river was wide")], "lang string, text string"))
+    docs = spark.createDataFrame([(1, "en", "the river")], "doc_id int, lang string, text string")
+
+    def refused(*_):
+        raise AssertionError("the model was sent to the driver")
+
+    monkeypatch.setattr(type(docs), "toArrow", refused)
+    monkeypatch.setattr(type(spark.sparkContext), "broadcast", refused)
+    assert [r.units for r in perplexity.score(docs, model).collect()] == [9]
